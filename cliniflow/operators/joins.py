@@ -29,8 +29,8 @@ def full_outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     if clash:
         raise ValueError(f"full_outer_join: both sides carry columns {sorted(clash)}")
     lk, rk = F.col(left_key), F.col(right_key)
-    joined = left.where(lk.isNotNull()).join(
-        right.where(rk.isNotNull()), left[left_key] == right[right_key], "full_outer")
+    lnn, rnn = left.where(lk.isNotNull()), right.where(rk.isNotNull())
+    joined = lnn.join(rnn, lnn[left_key] == rnn[right_key], "full_outer")
     left_nulls = _pad(left.where(lk.isNull()), right_types)
     right_nulls = right.where(rk.isNull()).select(
         *[F.lit(None).cast(t).alias(c) for c, t in left_types], "*")
@@ -51,3 +51,21 @@ def anti_join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> D
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
     return left.join(r, cond, "left_anti")
+
+
+def left_join_routing_nulls(left: DataFrame, right: DataFrame, left_keys: list[str],
+                            right_keys: list[str]) -> DataFrame:
+    """Left outer join ``left_keys = right_keys`` where left rows with a NULL key skip the shuffle.
+
+    Such rows cannot match; they are added back with the right side's columns NULL, so a mass of
+    NULL keys never gathers in one partition. Column names of the two sides must be distinct.
+    """
+    right_types = [(f.name, f.dataType.simpleString()) for f in right.schema.fields]
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in left_keys])
+    keyed_left = left.where(~any_null)
+    cond = reduce(lambda a, b: a & b,
+                  [keyed_left[lk] == right[rk] for lk, rk in zip(left_keys, right_keys)])
+    keyed = keyed_left.join(right, cond, "left")
+    unkeyed = _pad(left.where(any_null), right_types)
+    cols = left.columns + [c for c, _ in right_types]
+    return keyed.select(*cols).unionByName(unkeyed.select(*cols))
