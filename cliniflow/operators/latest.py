@@ -58,7 +58,7 @@ def _flip(c: Column, dtype: T.DataType) -> Column:
 
 def _sort_struct(df: DataFrame, order: list[Order]) -> tuple[Column, bool]:
     """Struct of sort components and whether to take its ``max`` (else ``min``)."""
-    dtypes = [df.select(o.column()).schema[0].dataType for o in order]
+    dtypes = [f.dataType for f in df.select(*[o.column() for o in order]).schema.fields]
     string_dirs = {o.descending for o, t in zip(order, dtypes)
                    if not isinstance(t, (T.NumericType, T.DateType, T.TimestampType,
                                          T.TimestampNTZType, T.BooleanType))}
