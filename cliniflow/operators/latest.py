@@ -56,7 +56,7 @@ def _flip(c: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"cannot reverse the order of {dtype.simpleString()} inside one aggregate")
 
 
-def _sort_struct(df: DataFrame, order: list[Order]) -> tuple[Column, bool]:
+def sort_key(df: DataFrame, order: list[Order]) -> tuple[Column, bool]:
     """Struct of sort components and whether to take its ``max`` (else ``min``)."""
     dtypes = [f.dataType for f in df.select(*[o.column() for o in order]).schema.fields]
     string_dirs = {o.descending for o, t in zip(order, dtypes)
@@ -82,8 +82,8 @@ def first_per_group(df: DataFrame, keys: list[str], order: list[Order]) -> DataF
     Ties on ``order`` go to the smallest (or, for a descending text order, greatest) whole row.
     """
     payload_cols = [c for c in df.columns if c not in keys]
-    sort_key, use_max = _sort_struct(df, order)
-    packed = F.struct(sort_key.alias("k"), F.struct(*payload_cols).alias("p"))
+    key, use_max = sort_key(df, order)
+    packed = F.struct(key.alias("k"), F.struct(*payload_cols).alias("p"))
     agg = F.max(packed) if use_max else F.min(packed)
     return (df.groupBy(*keys).agg(agg.alias("_best"))
             .select(*keys, *[F.col(f"_best.p.{c}").alias(c) for c in payload_cols])

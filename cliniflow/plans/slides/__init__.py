@@ -111,27 +111,39 @@ def slide_derived_fields(slides: DataFrame) -> DataFrame:
                          viewer_url("slide_path").alias("gsv_url"))
 
 
-def batch_rows(slides: DataFrame, prior: DataFrame, listing: DataFrame) -> DataFrame:
-    """Inventory rows for the new, file-matched scans of this run."""
-    matched = slide_file_match(slides, prior, listing).select(
-        "slide_id", F.col("size_bytes").alias("size"),
-        magnification_label("properties").alias("max_magnification"))
-    src = slides.select("slide_id", "slide_path", "barcode_label_barcode_text", "bd_request",
-                        "scan_date", *COPIED_SLIDE_COLUMNS)
-    j = matched.join(src, "slide_id", "inner")
+def latest_tox_slides(slides: DataFrame, prefix: str = TOX_SCANNER_PREFIX) -> DataFrame:
+    """Full slide rows of the latest tox scan per barcode (greatest slide id)."""
+    tox = slides.where(F.col("slide_path").startswith(prefix)
+                       & F.col("barcode_label_barcode_text").isNotNull())
+    return first_per_group(tox.withColumnRenamed("barcode_label_barcode_text", "barcode"),
+                           ["barcode"], [desc("slide_id")])
+
+
+def candidate_rows(latest: DataFrame, prior: DataFrame, listing: DataFrame) -> DataFrame:
+    """Inventory rows for latest-scan slide rows not yet in ``prior`` and with an image file.
+
+    ``latest`` holds full slide rows (``barcode`` naming the slide barcode), one per barcode.
+    """
+    fresh = anti_join_null_safe(latest, prior.select("barcode", "scan_date"),
+                                ["barcode", "scan_date"])
+    cat = slide_file_catalog(listing).select(F.col("relative_path").alias("slide_path"),
+                                             "size_bytes", "properties")
+    j = fresh.join(cat, "slide_path", "inner")
     cols = {
         "file_path": F.col("slide_path"),
-        "barcode": F.col("barcode_label_barcode_text"),
         "request": F.col("bd_request"),
-        "scan_date": F.col("scan_date"),
         "study": study_tag("bd_request"),
         "file_extension": slide_extension("slide_path"),
         "gsv_url": viewer_url("slide_path"),
-        "size": F.col("size"),
-        "max_magnification": F.col("max_magnification"),
+        "size": F.col("size_bytes"),
+        "max_magnification": magnification_label("properties"),
     }
-    return j.select(*[cols.get(c, F.col(c) if c in COPIED_SLIDE_COLUMNS else None).alias(c)
-                      for c in INVENTORY_COLUMNS])
+    return j.select(*[cols.get(c, F.col(c)).alias(c) for c in INVENTORY_COLUMNS])
+
+
+def batch_rows(slides: DataFrame, prior: DataFrame, listing: DataFrame) -> DataFrame:
+    """Inventory rows for the new, file-matched scans of this run."""
+    return candidate_rows(latest_tox_slides(slides), prior, listing)
 
 
 def merge_inventory(prior: DataFrame, batch: DataFrame) -> DataFrame:
