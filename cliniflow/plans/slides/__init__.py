@@ -184,15 +184,23 @@ def run_slide_inventory(slides: DataFrame, listing: DataFrame, state: VersionedT
 
     The prior state is the current committed version (or ``initial_prior`` for the first run).
     It is read once, from an immutable version, so writing the next version never overwrites the
-    state being read. A run whose batch is empty commits nothing and returns None.
+    state being read. Nothing is committed (None is returned) when the batch is empty, or when
+    no batch row displaces a row of an already committed state, since the state would not change.
     """
-    prior = state.read(INVENTORY_SCHEMA) if state.current_version() is not None else \
-        (initial_prior if initial_prior is not None else
-         slides.sparkSession.createDataFrame([], INVENTORY_SCHEMA))
+    committed = state.current_version() is not None
+    if committed:
+        prior = state.read(INVENTORY_SCHEMA)
+    elif initial_prior is not None:
+        prior = initial_prior
+    else:
+        prior = slides.sparkSession.createDataFrame([], INVENTORY_SCHEMA)
     batch = batch_rows(slides, prior, listing)
     if batch.isEmpty():
         return None
-    return state.commit(merge_inventory(prior, batch).select(*INVENTORY_COLUMNS))
+    merged = merge_inventory(prior, batch)
+    if committed and merged.where(F.col("_from_batch")).isEmpty():
+        return None
+    return state.commit(merged.select(*INVENTORY_COLUMNS))
 
 
 def scans_missing_files(slides: DataFrame, listing: DataFrame) -> DataFrame:
