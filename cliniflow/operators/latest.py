@@ -90,15 +90,29 @@ def first_per_group(df: DataFrame, keys: list[str], order: list[Order]) -> DataF
             .select(*df.columns))
 
 
+def newest_files(df: DataFrame, file_col: str = "file_name", count: int = 1) -> list[list[str]]:
+    """Names of the snapshot files with the ``count`` greatest date tokens, newest first.
+
+    Only the file-name column is read, and only the handful of names reaches the driver: the
+    snapshot list is metadata, like a resolved list of paths.
+    """
+    token = file_token_date(F.col(file_col))
+    names = (df.select(F.col(file_col).alias("name"), token.alias("token"))
+             .where(F.col("token").isNotNull()).distinct())
+    tokens = [r[0] for r in names.select("token").distinct()
+              .orderBy(F.col("token").desc()).limit(count).collect()]
+    rows = names.where(F.col("token").isin(tokens)).collect()
+    return [sorted(r["name"] for r in rows if r["token"] == t) for t in tokens]
+
+
 def newest_snapshot(df: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Rows of the snapshot file(s) with the greatest date token in ``file_col``.
 
-    The greatest token is found by a scalar subquery over the file-name column alone, so only that
-    column is read for it; the filter then runs in the same scan as the rest of the plan.
+    The newest names are resolved first, so the filter is a plain ``IN`` on the file column that
+    Spark pushes into the scan (skipping other snapshots' partitions or row groups).
     """
-    token = file_token_date(F.col(file_col))
-    newest = df.select(F.max(token)).scalar()
-    return df.where(token == newest)
+    newest = newest_files(df, file_col, 1)
+    return df.where(F.col(file_col).isin(newest[0] if newest else []))
 
 
 def snapshot_sequence(df: DataFrame, file_col: str = "file_name") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cliniflow.functions.codes import class_code, specimen_type, timepoint
 from cliniflow.functions.dates import file_token_date
 from cliniflow.functions.ids import remove_all, specimen_id, strip_float_tail
-from cliniflow.operators.latest import newest_snapshot, snapshot_sequence
+from cliniflow.operators.latest import newest_files, newest_snapshot, snapshot_sequence
 from cliniflow.sources.tables import LAB_FEED_COLUMNS, read_table, require_columns
 
 # Identifier columns of the lab feed that come back from exports with a float tail.
@@ -56,31 +56,33 @@ def lab_duplicate_rows(lab: DataFrame) -> DataFrame:
                     "copies")
 
 
-def container_statuses(lab: DataFrame) -> DataFrame:
+def container_statuses(lab: DataFrame, by_file: bool = False) -> DataFrame:
     """Per (container, snapshot date): the greatest status in text order (NULL lowest).
 
-    A container is (accession number without float tail, container number).
+    A container is (accession number without float tail, container number). With ``by_file``
+    the grouping is per snapshot file name instead of per snapshot date.
     """
-    return (lab.select(strip_float_tail("accession_number").alias("accession_number"),
-                       "container_number", file_token_date("file_name").alias("file_date"),
-                       "smart_specimen_status")
-            .groupBy("accession_number", "container_number", "file_date")
+    snapshot = F.col("file_name") if by_file else file_token_date("file_name").alias("file_date")
+    rows = lab.select(strip_float_tail("accession_number").alias("accession_number"),
+                      "container_number", snapshot, "smart_specimen_status")
+    group = "file_name" if by_file else "file_date"
+    return (rows.groupBy("accession_number", "container_number", group)
             .agg(F.max("smart_specimen_status").alias("smart_specimen_status")))
 
 
 def lab_snapshot_changes(lab: DataFrame) -> DataFrame:
     """Containers added, removed or changed in status between the two newest snapshots."""
-    token = file_token_date(F.col("file_name"))
-    newest = lab.select(F.max(token)).scalar()
-    older = lab.where(token < newest).select(F.max(token)).scalar()
-    two = lab.where((token == newest) | (token == older))
-    statuses = container_statuses(two)
-    new = statuses.where(F.col("file_date") == newest).select(
-        "accession_number", "container_number", F.col("smart_specimen_status").alias("new_status"),
-        F.lit(True).alias("_in_new"))
-    old = statuses.where(F.col("file_date") == older).select(
-        "accession_number", "container_number", F.col("smart_specimen_status").alias("old_status"),
-        F.lit(True).alias("_in_old"))
+    files = newest_files(lab, "file_name", 2)
+    newer = files[0] if files else []
+    older = files[1] if len(files) > 1 else []
+    statuses = container_statuses(lab.where(F.col("file_name").isin(newer + older)),
+                                  by_file=True)
+    new = statuses.where(F.col("file_name").isin(newer)).groupBy(
+        "accession_number", "container_number").agg(
+        F.max("smart_specimen_status").alias("new_status"), F.lit(True).alias("_in_new"))
+    old = statuses.where(F.col("file_name").isin(older)).groupBy(
+        "accession_number", "container_number").agg(
+        F.max("smart_specimen_status").alias("old_status"), F.lit(True).alias("_in_old"))
     j = old.join(new, ["accession_number", "container_number"], "full_outer")
     change = (F.when(F.col("_in_old").isNull(), F.lit("added"))
               .when(F.col("_in_new").isNull(), F.lit("removed"))

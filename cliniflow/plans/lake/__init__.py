@@ -161,10 +161,17 @@ def route_manifests(matched: DataFrame) -> DataFrame:
     return il6.unionByName(flow)
 
 
+def open_manifests(listing: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> list[str]:
+    """Names of the manifests whose gate is open: one decision per manifest, resolved up front
+    so that closed manifests drop out of the plan entirely."""
+    gate = feed_publish_gate(listing, as_of)
+    return sorted(r["manifest"] for r in gate.where(F.col("publish")).collect())
+
+
 def input_manifests(listing: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Rows of the manifests whose freshness gate is open on ``as_of``."""
-    gate = feed_publish_gate(listing, as_of).where(F.col("publish")).select("manifest")
-    return route_manifests(matched_inputs(listing)).join(gate, "manifest", "left_semi")
+    return route_manifests(matched_inputs(listing)).where(
+        F.col("manifest").isin(open_manifests(listing, as_of)))
 
 
 def census_files(listing: DataFrame) -> DataFrame:
