@@ -146,6 +146,18 @@ def approx_distinct_subjects_per_file(lab: DataFrame, repository: DataFrame,
         F.approx_count_distinct("subject", rsd).cast("double").alias("subjects"))
 
 
+def specimen_type_by_visit(lab: DataFrame) -> DataFrame:
+    """Per protocol visit code of the newest snapshot: containers and distinct specimens by
+    decoded specimen type and timepoint, for reconciling collection kits against the protocol."""
+    decoded = lab_feed_load(lab).select(
+        "protocol_visit_code", "specimen_id",
+        specimen_type(class_code("smart_specimen_class")).alias("specimen_type"),
+        timepoint(class_code("smart_specimen_class")).alias("timepoint"))
+    return decoded.groupBy("protocol_visit_code", "specimen_type", "timepoint").agg(
+        F.count(F.lit(1)).alias("containers"),
+        F.count_distinct("specimen_id").alias("specimens"))
+
+
 # Entry points ---------------------------------------------------------------------------------
 
 def lab_feed_load_job(spark: SparkSession, root: str) -> DataFrame:
@@ -175,3 +187,7 @@ def approx_hot_keys_job(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_subjects_per_file_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_subjects_per_file(read_table(spark, root, "lab_containers"),
                                              read_table(spark, root, "repository_samples"))
+
+
+def specimen_type_by_visit_job(spark: SparkSession, root: str) -> DataFrame:
+    return specimen_type_by_visit(read_table(spark, root, "lab_containers"))

@@ -265,6 +265,16 @@ def subject_identity_merge(lab: DataFrame, samples: DataFrame, assays: DataFrame
         "component")
 
 
+def sample_status_summary(samples: DataFrame) -> DataFrame:
+    """Per sample type and status of the newest sample list: samples, distinct subjects and root
+    samples, the biorepository tile of the sample dashboard."""
+    rows = repository_feed_load(samples)
+    return rows.groupBy("sample_type", "sample_status").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count_distinct("screening_number").alias("subjects"),
+        F.count(F.when(F.col("parent_external_barcode").isNull(), True)).alias("roots"))
+
+
 # Entry points ---------------------------------------------------------------------------------
 
 def repository_feed_load_job(spark: SparkSession, root: str) -> DataFrame:
@@ -320,3 +330,7 @@ def subjects_without_samples_job(spark: SparkSession, root: str) -> DataFrame:
 def subject_identity_merge_job(spark: SparkSession, root: str) -> DataFrame:
     return subject_identity_merge(*_lab_repo(spark, root),
                                   read_table(spark, root, "assay_panels"))
+
+
+def sample_status_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return sample_status_summary(read_table(spark, root, "repository_samples"))
