@@ -13,10 +13,14 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. AQE coalesces small shuffle partitions and splits skewed
 # join partitions at run time; the session zone is pinned so that calendar dates of instants are UTC.
+# On a large cluster also raise spark.sql.shuffle.partitions (AQE coalesces the small ones), so
+# that the largest shuffle stays near the advisory size per task.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
