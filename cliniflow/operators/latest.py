@@ -93,16 +93,15 @@ def first_per_group(df: DataFrame, keys: list[str], order: list[Order]) -> DataF
 def newest_files(df: DataFrame, file_col: str = "file_name", count: int = 1) -> list[list[str]]:
     """Names of the snapshot files with the ``count`` greatest date tokens, newest first.
 
-    Only the file-name column is read, and only the handful of names reaches the driver: the
-    snapshot list is metadata, like a resolved list of paths.
+    One small job reads only the file-name column and returns one (name, token) pair per
+    distinct snapshot file: metadata, like a resolved list of paths. When the table is
+    partitioned by file, Spark answers it from partition metadata.
     """
-    token = file_token_date(F.col(file_col))
-    names = (df.select(F.col(file_col).alias("name"), token.alias("token"))
-             .where(F.col("token").isNotNull()).distinct())
-    tokens = [r[0] for r in names.select("token").distinct()
-              .orderBy(F.col("token").desc()).limit(count).collect()]
-    rows = names.where(F.col("token").isin(tokens)).collect()
-    return [sorted(r["name"] for r in rows if r["token"] == t) for t in tokens]
+    pairs = df.select(F.col(file_col).alias("name")).distinct() \
+        .select("name", file_token_date(F.col("name")).alias("token")) \
+        .where(F.col("token").isNotNull()).collect()
+    tokens = sorted({r["token"] for r in pairs}, reverse=True)[:count]
+    return [sorted(r["name"] for r in pairs if r["token"] == t) for t in tokens]
 
 
 def newest_snapshot(df: DataFrame, file_col: str = "file_name") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliniflow.operators.reshape import stack_cells, unpivot_reported
-from cliniflow.sources.tables import ASSAY_ANCHOR_COLUMNS, ASSAY_COLUMNS, read_table
+from cliniflow.sources.tables import ASSAY_ANCHOR_COLUMNS, read_table
 
 ASSAY_ANCHORS = ("file_name", *ASSAY_ANCHOR_COLUMNS)
 # A reported number: optional sign, digits, optionally a dot and more digits.
