@@ -32,17 +32,21 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[Order]) -> Data
 
 def start_upkeep(latest: DataFrame, log: ChangeLog, checkpoint: str,
                  transform: Callable[[DataFrame, int], DataFrame] | None = None,
-                 available_now: bool = True, name: str | None = None) -> StreamingQuery:
+                 available_now: bool = True, name: str | None = None,
+                 compact_every: int = 100) -> StreamingQuery:
     """Run ``latest`` (an aggregated stream) into ``log``, checkpointed at ``checkpoint``.
 
     ``transform`` may turn each micro-batch of changed keys into the rows to log (for example by
     joining static tables). With ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps running until stopped. Restarting with the same checkpoint resumes after
-    the last committed micro-batch.
+    the last committed micro-batch. Every ``compact_every`` batches the log is snapshotted so that
+    reading the table does not grow with the age of the stream.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch, batch_id) if transform is not None else batch
         log.append(rows, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            log.compact()
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))

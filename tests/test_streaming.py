@@ -32,3 +32,19 @@ def test_visit_upkeep_survives_restart_and_late_rows(spark, scratch):
     final = {r["patient_rec_id"]: (r["visit_id"], r["visit_name"])
              for r in jobs.current_visits(spark, state).collect()}
     assert final == {10: (1, "Screening"), 11: (4, "Week 8"), 12: (5, None)}
+
+
+def test_change_log_compaction_keeps_the_table(spark, scratch):
+    from cliniflow.streaming.changelog import ChangeLog
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = ChangeLog(spark, os.path.join(scratch, "log"), schema, ["k"])
+    log.append(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.append(spark.createDataFrame([("a", 2)], schema), 1)
+    assert log.compact() == 1
+    log.append(spark.createDataFrame([("b", 3), ("c", 3)], schema), 2)
+    log.append(log.tombstones(spark.createDataFrame([("c",)], "k string")), 3)
+    got = sorted(tuple(r) for r in log.current().collect())
+    assert got == [("a", 2), ("b", 3)]
+    assert log.compact() == 3
+    assert sorted(tuple(r) for r in log.current().collect()) == [("a", 2), ("b", 3)]
