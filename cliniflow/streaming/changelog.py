@@ -1,10 +1,9 @@
 """Append-only change log of a keyed table maintained by a streaming query.
 
 Every micro-batch writes the rows it changed (or tombstones for keys it removed) under
-``log/batch_id=<id>/attempt=<uuid>``; the current
-table is the row of each key from its greatest batch. Nothing is overwritten or deleted: a batch
-replayed after a restart writes an identical attempt next to the first one, and identical rows of
-one batch collapse when the current table is read. This makes the ``foreachBatch`` sink
+``log/batch_id=<id>/attempt=<uuid>``; the current table is the row of each key from its greatest
+batch. Nothing is overwritten or deleted: a batch replayed after a restart writes an identical
+attempt next to the first one, and identical rows of one batch collapse when the table is read. This makes the ``foreachBatch`` sink
 idempotent, which together with the query checkpoint gives exactly-once results.
 
 ``compact`` writes the current table as a snapshot ``snapshots/upto=<batch>``; readers start from
