@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cliniflow.functions.ids import strip_float_tail
@@ -47,7 +47,8 @@ def link_subjects(records: DataFrame, patients: DataFrame) -> DataFrame:
     """Each record with the clinical patient records it matches, exactly or within one edit.
 
     Records without a screening number, or without any candidate, appear once with match type
-    ``none``. Fuzzy candidates are only sought for records with no exact match.
+    ``none``. Fuzzy candidates are only sought for records with no exact match; ``candidates``
+    counts a record's matches, so ``candidates == 1`` marks an unambiguous link.
     """
     clinical = patients.where(F.col("screening_number").isNotNull()).select(
         "patient_rec_id", F.col("screening_number").alias("matched_screening_number"))
@@ -75,7 +76,12 @@ def link_subjects(records: DataFrame, patients: DataFrame) -> DataFrame:
                             F.lit(None).cast("string").alias("matched_screening_number"),
                             F.lit(None).cast("int").alias("distance"),
                             F.lit("none").alias("match_type"))
-    return reduce(DataFrame.unionByName, [matched, none])
+    # Candidates per record: a near match is only conclusive when it is the only one. Records
+    # have few candidates by construction (bounded neighbourhoods), so the window stays small.
+    w = Window.partitionBy("source", "record_id", "screening_number")
+    counted = matched.withColumn("candidates", F.count(F.lit(1)).over(w))
+    return reduce(DataFrame.unionByName,
+                  [counted, none.withColumn("candidates", F.lit(0).cast("long"))])
 
 
 def subject_record_linkage(patients: DataFrame, lab: DataFrame, samples: DataFrame) -> DataFrame:

@@ -33,8 +33,14 @@ def test_linkage_matches_brute_force(spark):
         records.append(("lab", f"r{k}", sn))
     recs = spark.createDataFrame(records, "source string, record_id string, screening_number string")
     pats = spark.createDataFrame(clinical, "patient_rec_id long, screening_number string")
-    got = sorted((r["record_id"], r["patient_rec_id"], r["match_type"])
-                 for r in link_subjects(recs, pats).collect())
+    out = link_subjects(recs, pats).collect()
+    per_record = {}
+    for r in out:
+        per_record.setdefault(r["record_id"], []).append(r)
+    for rows in per_record.values():
+        assert all(r["candidates"] == (0 if r["match_type"] == "none" else len(rows))
+                   for r in rows)
+    got = sorted((r["record_id"], r["patient_rec_id"], r["match_type"]) for r in out)
     want = []
     for _, rid, sn in set(records):
         if sn is None:
