@@ -80,3 +80,13 @@ def utc_date(c) -> Column:
 def days_between(start_date, end_date) -> Column:
     """Whole days from ``start_date`` to ``end_date`` (negative when the start is later)."""
     return F.datediff(as_col(end_date), as_col(start_date))
+
+
+def format_epoch(seconds, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Epoch seconds (file times) as text in the session zone, e.g. ``yyyyMMdd`` for a day tag."""
+    return F.date_format(F.timestamp_seconds(as_col(seconds)), fmt)
+
+
+def date_text(c) -> Column:
+    """A date or timestamp as ISO text (``yyyy-MM-dd`` / ``yyyy-MM-dd HH:mm:ss``), NULL kept."""
+    return as_col(c).cast("string")

@@ -39,3 +39,12 @@ def specimen_id(accession, container) -> Column:
     NULL when either part is NULL, so a partial key never matches anything.
     """
     return F.concat(strip_float_tail(accession), zero_pad_single(container))
+
+
+def number_text(c, scale: int = 10) -> Column:
+    """A numeric id as plain text without exponent or float tail (6.512345678E9 -> '6512345678').
+
+    Doubles are cast through a decimal so that large values are not printed in scientific form.
+    """
+    text = as_col(c).cast(f"decimal(38,{scale})").cast("string")
+    return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")

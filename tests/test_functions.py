@@ -126,3 +126,15 @@ def test_utc_date_is_zone_independent(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert tz_la == tz_utc == dt.date(2023, 1, 2)
+
+
+def test_number_text(spark):
+    from cliniflow.functions.ids import number_text
+    got = one_col(spark, [6512345678.0, 1001.0, 10.05, None], number_text, "double")
+    assert got == ["6512345678", "1001", "10.05", None]
+
+
+def test_format_epoch(spark):
+    from cliniflow.functions.dates import format_epoch
+    assert one_col(spark, [1672704000], lambda c: format_epoch(c, "yyyyMMdd"), "long") == \
+        ["20230103"]
