@@ -69,3 +69,31 @@ def left_join_routing_nulls(left: DataFrame, right: DataFrame, left_keys: list[s
     unkeyed = _pad(left.where(any_null), right_types)
     cols = left.columns + [c for c, _ in right_types]
     return keyed.select(*cols).unionByName(unkeyed.select(*cols))
+
+
+def full_outer_join_small_side(big: DataFrame, small: DataFrame, big_key: str,
+                               small_key: str, never_match=()) -> DataFrame:
+    """Full outer join for a skewed ``big`` side and a ``small`` side with few rows per key.
+
+    Computed as ``big`` left-joined to ``small`` plus the ``small`` rows whose key occurs in no
+    ``big`` row. A left join lets adaptive execution split a hot key's partition of ``big``
+    (a full outer join cannot be split), and the unmatched ``small`` rows are found against the
+    distinct keys of ``big``, which are combined map-side. NULL keys and the values in
+    ``never_match`` (such as a not-found sentinel) never match; their rows skip the shuffle.
+    """
+    small_types = [(f.name, f.dataType.simpleString()) for f in small.schema.fields]
+    big_types = [(f.name, f.dataType.simpleString()) for f in big.schema.fields]
+    bk, sk = F.col(big_key), F.col(small_key)
+    big_keyed = bk.isNotNull() & ~bk.isin(*never_match) if never_match else bk.isNotNull()
+    small_keyed = sk.isNotNull() & ~sk.isin(*never_match) if never_match else sk.isNotNull()
+    b, s = big.where(big_keyed), small.where(small_keyed)
+    matched = b.join(s, b[big_key] == s[small_key], "left")
+    unkeyed_big = _pad(big.where(bk.isNull() | ~big_keyed), small_types)
+    keys = big.where(big_keyed).select(bk.alias("_k")).distinct()
+    lonely = s.join(keys, s[small_key] == keys["_k"], "left_anti")
+    unkeyed_small = small.where(sk.isNull() | ~small_keyed)
+    cols = [c for c, _ in big_types] + [c for c, _ in small_types]
+    small_only = reduce(DataFrame.unionByName, [lonely, unkeyed_small]).select(
+        *[F.lit(None).cast(t).alias(c) for c, t in big_types], "*")
+    return reduce(DataFrame.unionByName, [matched.select(*cols), unkeyed_big.select(*cols),
+                                          small_only.select(*cols)])

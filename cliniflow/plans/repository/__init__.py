@@ -72,42 +72,55 @@ def _depth(sample_type) -> F.Column:
     return F.try_element_at(F.create_map(*pairs), sample_type)
 
 
-def _level(rows: DataFrame, n: int) -> DataFrame:
+def _level(rows: DataFrame, n: int, fields) -> DataFrame:
     return rows.select(
         F.col("sample_type").alias(f"_t{n}"), F.col("parent_external_barcode").alias(f"_p{n}"),
-        *[F.col(src).alias(f"level{n}_{dst}") for src, dst in LEVEL_FIELDS])
+        *[F.col(src).alias(f"level{n}_{dst}") for src, dst in fields])
 
 
-def sample_lineage(repo_rows: DataFrame, depth: dict[str, int] | None = None) -> DataFrame:
-    """Flatten the sample forest into one row per root-to-leaf path, up to three levels.
+def flatten_lineage(repo_rows: DataFrame, root_fields, level_fields,
+                    depth: dict[str, int] | None = None) -> DataFrame:
+    """Root-to-leaf paths of the sample forest, up to three levels, with chosen fields per level.
 
-    ``repo_rows`` are rows of :func:`repository_feed_load`. Each root of a listed type gives one
-    row per grandchild, per childless child, or one row when it has no children; levels beyond the
-    type's depth, unlisted types and orphans are left out. NULL barcodes never match.
+    ``root_fields`` and ``level_fields`` are (source column, output suffix) pairs; level ``n``
+    columns are named ``level<n>_<suffix>``, and root fields with an empty suffix keep their
+    source name. The level-1 barcode must be among the root fields as ``barcode`` and the level-2
+    barcode among the level fields, since they carry the parent links.
     """
-    if depth is not None:
-        pairs = []
-        for k, v in depth.items():
-            pairs += [F.lit(k), F.lit(v)]
-        d = F.try_element_at(F.create_map(*pairs), F.col("sample_type"))
-    else:
-        d = _depth(F.col("sample_type"))
+    pairs = []
+    for k, v in (depth or LINEAGE_DEPTH).items():
+        pairs += [F.lit(k), F.lit(v)]
+    d = F.try_element_at(F.create_map(*pairs), F.col("sample_type"))
     typed = repo_rows.withColumn("_depth", d).where(F.col("_depth").isNotNull())
     roots = typed.where(F.col("parent_external_barcode").isNull())
     children = typed.where((F.col("_depth") >= 2) & F.col("parent_external_barcode").isNotNull()
                            & ((F.col("_depth") == 3) | F.col("external_barcode").isNotNull()))
     grandchildren = typed.where((F.col("_depth") == 3)
                                 & F.col("parent_external_barcode").isNotNull())
-    l1 = roots.select("sample_type", "visit_name", "enrollment_number", "screening_number",
-                      "file_name", "file_date", "_depth",
-                      *[F.col(src).alias(f"level1_{dst}") for src, dst in LEVEL_FIELDS])
-    l2 = _level(children, 2)
-    l3 = _level(grandchildren, 3)
-    j2 = left_join_routing_nulls(l1, l2, ["sample_type", "level1_barcode"], ["_t2", "_p2"])
-    j3 = left_join_routing_nulls(j2, l3, ["sample_type", "level2_barcode"], ["_t3", "_p3"])
-    return j3.select("sample_type", "visit_name", "enrollment_number", "screening_number",
-                     "file_name", "file_date",
-                     *[f"level{n}_{dst}" for n in (1, 2, 3) for _, dst in LEVEL_FIELDS])
+    l1 = roots.select("sample_type", *[F.col(src).alias(f"level1_{dst}" if dst else src)
+                                       for src, dst in root_fields if src != "sample_type"])
+    j2 = left_join_routing_nulls(l1, _level(children, 2, level_fields),
+                                 ["sample_type", "level1_barcode"], ["_t2", "_p2"])
+    j3 = left_join_routing_nulls(j2, _level(grandchildren, 3, level_fields),
+                                 ["sample_type", "level2_barcode"], ["_t3", "_p3"])
+    return j3.drop("_t2", "_p2", "_t3", "_p3")
+
+
+LINEAGE_ROOT_FIELDS = (("visit_name", ""), ("enrollment_number", ""), ("screening_number", ""),
+                       ("file_name", ""), ("file_date", "")) + LEVEL_FIELDS
+
+
+def sample_lineage(repo_rows: DataFrame, depth: dict[str, int] | None = None) -> DataFrame:
+    """Flatten the sample forest into one row per root-to-leaf path, up to three levels.
+
+    ``repo_rows`` are rows of :func:`repository_feed_load`. Each root of a listed type gives one
+    row per grandchild, per childless child, or one row when it has no children; levels beyond the
+    type's depth, unlisted types and orphans are left out. NULL barcodes never match.
+    """
+    flat = flatten_lineage(repo_rows, LINEAGE_ROOT_FIELDS, LEVEL_FIELDS, depth)
+    return flat.select("sample_type", "visit_name", "enrollment_number", "screening_number",
+                       "file_name", "file_date",
+                       *[f"level{n}_{dst}" for n in (1, 2, 3) for _, dst in LEVEL_FIELDS])
 
 
 def lab_repository_reconcile(lab: DataFrame, samples: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ JOBS = {
     "slides": ["slide_inventory", "inventory_delta_report", "slide_rescan_history",
                "slides_missing_files", "orphan_image_files"],
     "linkage": ["subject_record_linkage"],
+    "dashboard": ["sample_dashboard"],
 }
 CASES = [(m, n) for m, names in JOBS.items() for n in names]
 

@@ -43,3 +43,18 @@ def test_sorted_outputs_keep_their_order(spark, cons):
     keys = [(r["screening_number"] is not None, r["screening_number"] or "",
              r["visit_date"] is not None, r["visit_date"]) for r in rows]
     assert keys == sorted(keys, key=lambda k: (k[0], k[1], k[2], k[3] or __import__("datetime").date.min))
+
+
+def test_sample_dashboard_shape_and_order(spark, cons):
+    from cliniflow.plans import dashboard
+    root, _ = cons["sf0.01"]
+    df = dashboard.sample_dashboard_job(spark, root)
+    assert len(df.columns) == 69
+    assert sum(c.startswith("clin_") for c in df.columns) == 20
+    assert sum(c.startswith("lab_") for c in df.columns) == 20
+    assert sum(c.startswith("level") for c in df.columns) == 29
+    numbers = [r[0] for r in df.select("clin_screening_number").collect()]
+    nulls = [n for n in numbers if n is None]
+    assert numbers[:len(nulls)] == nulls
+    rest = numbers[len(nulls):]
+    assert rest == sorted(rest)
