@@ -99,15 +99,22 @@ def container_status_history(lab: DataFrame) -> DataFrame:
     status (NULL equal to NULL). It is valid from its first snapshot's date until the date of the
     first later snapshot that breaks it, or open (NULL) when it reaches the newest snapshot.
     """
+    # One row per snapshot file with its date and position: bounded by the number of snapshot
+    # files, so it is broadcast, and rows join it on the file name instead of parsing each name.
+    files = lab.select("file_name").distinct().withColumn(
+        "file_date", file_token_date(F.col("file_name"))).where(F.col("file_date").isNotNull())
     seq = snapshot_sequence(lab, "file_name")
-    # One row per snapshot date: bounded by the number of snapshot files, so broadcast is safe.
-    seq_b = F.broadcast(seq)
-    st = container_statuses(lab).join(seq_b, "file_date", "inner")
+    snapshots = F.broadcast(files.join(seq, "file_date").select("file_name", "file_date", "seq"))
     key = ["accession_number", "container_number"]
+    statuses = (lab.select(strip_float_tail("accession_number").alias("accession_number"),
+                           "container_number", "file_name", "smart_specimen_status")
+                .join(snapshots, "file_name")
+                .groupBy(*key, "seq", "file_date")
+                .agg(F.max("smart_specimen_status").alias("smart_specimen_status")))
     w = Window.partitionBy(*key).orderBy("seq")
     prev_seq = F.lag("seq").over(w)
     prev_status = F.lag("smart_specimen_status").over(w)
-    starts = st.select(
+    starts = statuses.select(
         "*", (prev_seq.isNull() | (prev_seq != F.col("seq") - 1)
               | ~prev_status.eqNullSafe(F.col("smart_specimen_status"))).cast("int")
         .alias("_start"))
@@ -116,7 +123,8 @@ def container_status_history(lab: DataFrame) -> DataFrame:
     spans = runs.groupBy(*key, "_run").agg(
         F.min("file_date").alias("valid_from"), F.max("seq").alias("_last"),
         F.max("smart_specimen_status").alias("smart_specimen_status"))
-    nxt = seq_b.select(F.col("seq").alias("_next_seq"), F.col("file_date").alias("valid_to"))
+    nxt = F.broadcast(seq.select(F.col("seq").alias("_next_seq"),
+                                 F.col("file_date").alias("valid_to")))
     return (spans.join(nxt, spans["_last"] + 1 == nxt["_next_seq"], "left")
             .select(*key, "smart_specimen_status", "valid_from", "valid_to"))
 
