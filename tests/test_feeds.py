@@ -10,6 +10,7 @@ def test_unique_names():
 
 
 def test_read_drifting_csv_aligns_by_name(spark, scratch):
+    # Made-up CSV files with drifting headers, invented for this test.
     files = {
         "f1.csv": 'id,name,"Tissue, Site"\n1,a,"x, y"\n2,b,z\n',
         "f2.csv": "name,id,extra\nc,3,e1\n",

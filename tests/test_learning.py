@@ -58,6 +58,7 @@ def _listing(spark, files):
 
 
 def test_column_label_matching_on_made_up_lake(spark):
+    # A made-up lake: two header lines and one rule file, invented for this test.
     rules = json.dumps([{"oldColumnName": "Samples.Specimen Type", "newColumnName": "Specimen Type"},
                         {"oldColumnName": "Pt ID", "newColumnName": "Patient ID"}])
     root = "/lake/_data_/XY1_H_Inv_B1"

@@ -16,6 +16,7 @@ def _lev(a, b):
 
 
 def test_linkage_matches_brute_force(spark):
+    # Made-up screening numbers with dropped and mistyped digits, invented for this test.
     rnd = random.Random(11)
     clinical = [(i, f"1000{i:04d}") for i in range(300)]
     records = []

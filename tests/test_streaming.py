@@ -8,6 +8,7 @@ from cliniflow.streaming import jobs
 
 
 def _visit_file(spark, folder, name, rows):
+    # Writes made-up visit records (invented for these tests) as one arriving file.
     full = [(vid, pid, vname, vdate, dt.datetime(2021, 1, 1)) for vid, pid, vname, vdate in rows]
     spark.createDataFrame(full, SCHEMAS["patient_visits"]).coalesce(1) \
         .write.parquet(os.path.join(folder, name))
