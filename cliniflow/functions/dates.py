@@ -51,8 +51,15 @@ def date_at(c, start: int, length: int = 8) -> Column:
 
 
 def try_timestamp_ntz(c, fmt: str) -> Column:
-    """Parse text with one layout into a zone-less timestamp, NULL when it does not fit."""
-    return F.try_to_timestamp(as_col(c), F.lit(fmt)).cast("timestamp_ntz")
+    """Parse text with one layout into a zone-less timestamp, NULL when it does not fit.
+
+    The text is parsed straight to a zone-less value, so the session time zone cannot move it
+    (parsing to an instant and casting back would shift times inside a daylight-saving gap).
+    The strict parser only runs on text the lenient one accepts.
+    """
+    c = as_col(c)
+    return F.when(F.try_to_timestamp(c, F.lit(fmt)).isNotNull(),
+                  F.to_timestamp_ntz(c, F.lit(fmt)))
 
 
 def first_timestamp_ntz(c, formats) -> Column:
@@ -72,9 +79,16 @@ def serial_or_timestamp(c, fmt: str = INVENTORY_TIMESTAMP_FORMAT) -> Column:
     return F.when(is_serial, serial_day.cast("timestamp_ntz")).otherwise(try_timestamp_ntz(c, fmt))
 
 
+_EPOCH_DAY = _dt.date(1970, 1, 1)
+
+
 def utc_date(c) -> Column:
-    """Calendar date in UTC of an instant (``TimestampType``), whatever the session zone."""
-    return F.to_date(F.to_utc_timestamp(as_col(c), F.current_timezone()))
+    """Calendar date in UTC of an instant (``TimestampType``), whatever the session zone.
+
+    Computed from epoch seconds, so no zone conversion (and no daylight-saving edge) is involved.
+    """
+    days = F.floor(F.unix_seconds(as_col(c)) / F.lit(86400)).cast("int")
+    return F.date_add(F.lit(_EPOCH_DAY), days)
 
 
 def days_between(start_date, end_date) -> Column:

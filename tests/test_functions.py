@@ -116,16 +116,19 @@ def test_path_parts(spark):
 
 
 def test_utc_date_is_zone_independent(spark):
-    df = spark.createDataFrame([(dt.datetime(2023, 1, 2, 23, 30),)], "t timestamp")
+    # 2023-01-02 23:30 UTC; before 1970 checks the floor of negative day counts.
+    df = spark.createDataFrame([(dt.datetime(2023, 1, 2, 23, 30, tzinfo=dt.timezone.utc),),
+                                (dt.datetime(1969, 12, 31, 23, 0, tzinfo=dt.timezone.utc),)],
+                               "t timestamp")
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-        tz_la = df.select(cf.utc_date("t")).first()[0]
+        tz_la = [r[0] for r in df.select(cf.utc_date("t")).collect()]
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-        tz_utc = df.select(cf.utc_date("t")).first()[0]
+        tz_utc = [r[0] for r in df.select(cf.utc_date("t")).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
-    assert tz_la == tz_utc == dt.date(2023, 1, 2)
+    assert tz_la == tz_utc == [dt.date(2023, 1, 2), dt.date(1969, 12, 31)]
 
 
 def test_number_text(spark):
@@ -138,3 +141,13 @@ def test_format_epoch(spark):
     from cliniflow.functions.dates import format_epoch
     assert one_col(spark, [1672704000], lambda c: format_epoch(c, "yyyyMMdd"), "long") == \
         ["20230103"]
+
+
+def test_text_timestamps_ignore_the_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = one_col(spark, ["2021-03-14 02:30:00", "bad", "44259"], cf.serial_or_timestamp)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [dt.datetime(2021, 3, 14, 2, 30), None, dt.datetime(2021, 3, 4)]
