@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cliniflow.functions.dates import file_token_date
 
-_EPOCH_NTZ = _dt.datetime(1970, 1, 1)
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 _EPOCH_DATE = _dt.date(1970, 1, 1)
 
 

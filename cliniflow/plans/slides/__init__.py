@@ -237,7 +237,8 @@ def recent_scans_lookback(slides: DataFrame, as_of: _dt.date = DEFAULT_AS_OF,
     """Latest tox scans dated on or after midnight of ``as_of`` minus the look-back days."""
     since = _dt.datetime.combine(as_of - _dt.timedelta(days=lookback_days), _dt.time())
     latest = latest_scan_per_barcode(slides)
-    return latest.where(F.col("scan_date") >= F.lit(since).cast("timestamp_ntz")) \
+    cutoff = F.lit(since.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return latest.where(F.col("scan_date") >= cutoff) \
         .select("barcode", "slide_id", "scan_date")
 
 
