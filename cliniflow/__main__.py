@@ -3,6 +3,7 @@
     python -m cliniflow list
     python -m cliniflow run subject_status --tables /data/raw --out /data/published/subject_status
     python -m cliniflow run slide_rescan_history --tables /data/raw --show 20
+    python -m cliniflow inventory --tables /data/raw --state /data/state/slide_inventory
 """
 
 from __future__ import annotations
@@ -38,8 +39,26 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--csv", help="publish the result as one headered CSV at this new folder")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", help="Spark master, e.g. local[*]; default: from the launcher")
+    inv = sub.add_parser("inventory", help="run the incremental slide inventory once")
+    inv.add_argument("--tables", required=True,
+                     help="folder with scanned_slides, share_files and inventory_sheet")
+    inv.add_argument("--state", required=True, help="versioned state table folder")
+    inv.add_argument("--master", help="Spark master; default: from the launcher")
     args = parser.parse_args(argv)
 
+    if args.command == "inventory":
+        from cliniflow.plans import slides
+        from cliniflow.sources.snapshot import VersionedTable
+        from cliniflow.sources.tables import read_table, table_path
+        spark = build_session("cliniflow-inventory", master=args.master)
+        sheet = slides.read_inventory_sheet(spark, table_path(args.tables, "inventory_sheet"))
+        version = slides.run_slide_inventory(
+            read_table(spark, args.tables, "scanned_slides"),
+            read_table(spark, args.tables, "share_files"),
+            VersionedTable(spark, args.state), initial_prior=slides.inventory_state_load(sheet))
+        print("no change" if version is None else f"committed version {version}")
+        return
+
     jobs = available_jobs()
     if args.command == "list":
         print("\n".join(sorted(jobs)))

@@ -55,3 +55,14 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     text = plan_text(slides.slide_rescan_history_job(spark, sf0001))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("pathologist" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("module,name", [("clinical", "latest_visit_status"),
+                                         ("slides", "latest_scan_per_barcode"),
+                                         ("lake", "newest_file_per_dataset"),
+                                         ("slides", "slide_inventory")])
+def test_top_one_per_key_combines_map_side(spark, sf0001, module, name):
+    mod = importlib.import_module(f"cliniflow.plans.{module}")
+    text = plan_text(getattr(mod, f"{name}_job")(spark, sf0001))
+    assert "partial_max(" in text or "partial_min(" in text
+    assert "row_number" not in text
