@@ -166,6 +166,23 @@ def specimen_type_by_visit(lab: DataFrame) -> DataFrame:
         F.count_distinct("specimen_id").alias("specimens"))
 
 
+def lab_receipt_turnaround(lab: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per specimen class code of the newest snapshot: containers, containers received, and the
+    mean and longest days from collection to receipt, with how many took longer than
+    ``late_after_days`` (shipping quality for the lab-logistics view). Dates are ISO text."""
+    rows = lab_feed_load(lab).select(
+        class_code("smart_specimen_class").alias("class_code"),
+        F.try_to_date("specimen_collection_date", "yyyy-MM-dd").alias("_collected"),
+        F.try_to_date("container_receipt_date", "yyyy-MM-dd").alias("_received"))
+    days = F.datediff("_received", "_collected")
+    return rows.groupBy("class_code").agg(
+        F.count(F.lit(1)).alias("containers"),
+        F.count("_received").alias("received"),
+        F.avg(days).alias("mean_days"),
+        F.max(days).alias("max_days"),
+        F.count(F.when(days > late_after_days, True)).alias("late_containers"))
+
+
 # Entry points ---------------------------------------------------------------------------------
 
 def lab_feed_load_job(spark: SparkSession, root: str) -> DataFrame:
@@ -199,3 +216,7 @@ def approx_distinct_subjects_per_file_job(spark: SparkSession, root: str) -> Dat
 
 def specimen_type_by_visit_job(spark: SparkSession, root: str) -> DataFrame:
     return specimen_type_by_visit(read_table(spark, root, "lab_containers"))
+
+
+def lab_receipt_turnaround_job(spark: SparkSession, root: str) -> DataFrame:
+    return lab_receipt_turnaround(read_table(spark, root, "lab_containers"))

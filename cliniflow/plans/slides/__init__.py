@@ -242,6 +242,18 @@ def recent_scans_lookback(slides: DataFrame, as_of: _dt.date = DEFAULT_AS_OF,
         .select("barcode", "slide_id", "scan_date")
 
 
+def inventory_by_study(inventory: DataFrame) -> DataFrame:
+    """Per study tag of an inventory state: slides, species, latest scan and how many images
+    lack a readable magnification (the study tile of the slide dashboard)."""
+    return inventory.groupBy("study").agg(
+        F.count(F.lit(1)).alias("slides"),
+        F.count_distinct("species").alias("species"),
+        F.max("scan_date").alias("latest_scan"),
+        F.count(F.when(F.col("max_magnification").isNull()
+                       | (F.col("max_magnification") == "Null"), True))
+        .alias("unknown_magnification"))
+
+
 # Entry points ---------------------------------------------------------------------------------
 
 def _inputs(spark: SparkSession, root: str):
@@ -321,3 +333,8 @@ def slide_rescan_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_scans_lookback_job(spark: SparkSession, root: str) -> DataFrame:
     return recent_scans_lookback(read_table(spark, root, "scanned_slides"))
+
+
+def inventory_by_study_job(spark: SparkSession, root: str) -> DataFrame:
+    slides, listing, prior = _inputs(spark, root)
+    return inventory_by_study(slide_inventory(slides, listing, prior))
