@@ -3,6 +3,7 @@
 Runs over the sf0.01 tables and over the small tables with NULLs, repeated rows and repeated keys.
 """
 
+import datetime
 import importlib
 from pathlib import Path
 
@@ -36,13 +37,14 @@ def test_sorted_outputs_keep_their_order(spark, cons):
     from cliniflow.plans import clinical
     root, con = cons["sf0.01"]
     got = [r["screening_number"] for r in clinical.subject_status_job(spark, root).collect()]
-    assert got.index(None) == 0 if None in got else True
+    if None in got:
+        assert got.index(None) == 0
     non_null = [g for g in got if g is not None]
     assert non_null == sorted(non_null)
     rows = clinical.visit_listing_job(spark, root).collect()
     keys = [(r["screening_number"] is not None, r["screening_number"] or "",
              r["visit_date"] is not None, r["visit_date"]) for r in rows]
-    assert keys == sorted(keys, key=lambda k: (k[0], k[1], k[2], k[3] or __import__("datetime").date.min))
+    assert keys == sorted(keys, key=lambda k: (k[0], k[1], k[2], k[3] or datetime.date.min))
 
 
 def test_sample_dashboard_shape_and_order(spark, cons):
