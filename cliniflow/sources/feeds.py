@@ -38,10 +38,17 @@ def _first_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"path": batch["path"], "labels": labels})
 
 
-def csv_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """(path, labels) of every file: its first CSV record, read from the file's head only."""
-    df = spark.createDataFrame([(p,) for p in paths], "path string")
-    return df.repartition(max(1, min(len(paths), spark.sparkContext.defaultParallelism)), "path") \
+def csv_headers(spark: SparkSession, paths) -> DataFrame:
+    """(path, labels) of every file: its first CSV record, read from the file's head only.
+
+    ``paths`` is a list of paths or a DataFrame with a ``path`` column (a listing, which then
+    never passes through the driver). Paths are spread over tasks by hash.
+    """
+    if isinstance(paths, DataFrame):
+        df = paths.select("path")
+    else:
+        df = spark.createDataFrame([(p,) for p in paths], "path string")
+    return df.repartition(spark.sparkContext.defaultParallelism, F.xxhash64("path")) \
         .mapInPandas(_first_records, HEADER_SCHEMA)
 
 

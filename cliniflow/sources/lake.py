@@ -40,15 +40,16 @@ def list_files(spark: SparkSession, root: str, share: str, glob: str | None = No
 def with_headers_and_bodies(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Add ``first_line`` for CSV files and ``body`` for JSON files of a listing.
 
-    Header lines are read from the head of each CSV on the executors; JSON files, which are small
-    rule and configuration files, are read whole with the ``wholetext`` text reader.
+    Header lines are read from the head of each CSV on the executors, straight from the listing;
+    JSON files, which are few and small rule and configuration files, are read whole with the
+    ``wholetext`` text reader (their paths are the only ones collected).
     """
     name = base_name("path")
-    csv_paths = [r[0] for r in files.where(name.endswith(".csv")).select("path").collect()]
     json_paths = [r[0] for r in files.where(name.endswith(".json")).select("path").collect()]
     out = files
-    if csv_paths:
-        heads = csv_headers(spark, csv_paths).select(
+    csvs = files.where(name.endswith(".csv")).select("path")
+    if not csvs.isEmpty():
+        heads = csv_headers(spark, csvs).select(
             "path", F.concat_ws(",", F.transform(
                 "labels", lambda x: F.when(x.contains(",") | x.contains('"'),
                                            F.concat(F.lit('"'), F.replace(x, F.lit('"'),
