@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,10 +64,10 @@ def read_inventory_sheet(spark: SparkSession, path: str) -> DataFrame:
     """The published inventory sheet at ``path``; an empty sheet when nothing was published yet."""
     try:
         return spark.read.schema(SCHEMAS["inventory_sheet"]).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], SCHEMAS["inventory_sheet"])
-        raise
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SCHEMAS["inventory_sheet"])
 
 
 def new_scan_delta(slides: DataFrame, prior: DataFrame) -> DataFrame:
