@@ -39,7 +39,9 @@ class VersionedTable:
                    .text(f"{self.root}/_commits"))
             row = log.select(F.max(F.substring_index("value", "\t", 1).try_cast("int"))
                              .alias("v")).first()
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return None if row is None or row["v"] is None else int(row["v"])
 

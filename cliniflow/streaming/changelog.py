@@ -54,7 +54,9 @@ class ChangeLog:
                 self.schema.fields + [T.StructField("upto", T.LongType())])) \
                 .parquet(f"{self.root}/snapshots")
             row = snaps.select(F.max("upto").alias("u")).first()
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return None if row is None or row["u"] is None else int(row["u"])
 
@@ -62,7 +64,9 @@ class ChangeLog:
         """One row per key: its row from the greatest batch that changed it."""
         try:
             rows = self.spark.read.schema(self._full_schema()).parquet(f"{self.root}/log")
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             rows = None
         upto = self._latest_snapshot()
         if upto is not None:
@@ -82,7 +86,9 @@ class ChangeLog:
         try:
             log = self.spark.read.schema(self._full_schema()).parquet(f"{self.root}/log")
             row = log.select(F.max("batch_id").alias("b")).first()
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if row is None or row["b"] is None:
             return None
