@@ -42,3 +42,8 @@ def with_prefix(df: DataFrame, prefix: str) -> DataFrame:
 def null_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add typed all-NULL columns (for levels a record does not have); no join needed."""
     return df.select("*", *[F.lit(None).cast(t).alias(c) for c, t in columns.items()])
+
+
+def drop_incomplete(df: DataFrame, columns=None) -> DataFrame:
+    """Rows with no NULL in ``columns`` (all columns by default)."""
+    return df.na.drop(how="any", subset=list(columns) if columns else None)

@@ -123,3 +123,22 @@ def test_root_closure_cycles_and_missing_parents(spark):
     for n in "pqst":
         assert got[n] == (None, None)
     assert got["d69"] == ("R", 71)
+
+
+def test_ordinal_matches_sorted_positions(spark):
+    from cliniflow.operators.ordinal import with_ordinal
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["a", "b", "c", None]), rnd.randint(0, 9)) for _ in range(500)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    got = [(r["k"], r["v"], r["ordinal"]) for r in with_ordinal(df, ["k", "v"], partitions=7)
+           .orderBy("ordinal").collect()]
+    want = sorted(rows, key=lambda t: (t[0] is not None, t[0] or "", t[1]))
+    assert [(k, v) for k, v, _ in got] == want
+    assert [o for _, _, o in got] == list(range(len(rows)))
+
+
+def test_drop_incomplete(spark):
+    from cliniflow.operators.columns import drop_incomplete
+    df = spark.createDataFrame([("a", 1), (None, 2), ("c", None)], "s string, n int")
+    assert [tuple(r) for r in drop_incomplete(df).collect()] == [("a", 1)]
+    assert len(drop_incomplete(df, ["s"]).collect()) == 2
