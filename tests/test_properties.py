@@ -58,3 +58,28 @@ def test_unpivot_counts(spark, rows):
     empty_rows = sum(1 for r in rows if all(v in (None, "") for v in r[1:]))
     assert len(out) == reported + empty_rows
     assert sum(1 for r in out if r["assay"] is None) == empty_rows
+
+
+scan_times = st.one_of(st.none(), st.sampled_from([dt.datetime(2021, 1, d) for d in (1, 2, 3)]))
+inventory_rows = st.tuples(st.sampled_from(["b1", "b2", "b3"]), st.sampled_from(["p/x", "p/y"]),
+                           scan_times)
+
+
+@SETTINGS
+@given(st.lists(inventory_rows, max_size=8), st.lists(inventory_rows, max_size=8))
+def test_inventory_upsert_is_idempotent_with_one_row_per_barcode(spark, prior_rows, batch_rows):
+    from cliniflow.plans import slides
+
+    def frame(rows):
+        full = [(path, bc, *([None] * 10), scan, None, None, None, None, None)
+                for bc, path, scan in rows]
+        return spark.createDataFrame(full, slides.INVENTORY_SCHEMA)
+
+    batch = frame(batch_rows)
+    once = slides.merge_inventory(frame(prior_rows), batch).select(*slides.INVENTORY_COLUMNS)
+    twice = slides.merge_inventory(once, batch).select(*slides.INVENTORY_COLUMNS)
+    first = sorted((r["barcode"], r["file_path"], str(r["scan_date"])) for r in once.collect())
+    second = sorted((r["barcode"], r["file_path"], str(r["scan_date"])) for r in twice.collect())
+    assert first == second
+    assert len({b for b, _, _ in first}) == len(first)
+    assert {b for b, _, _ in first} == {r[0] for r in prior_rows + batch_rows}
