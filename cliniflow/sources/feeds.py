@@ -10,14 +10,20 @@ the groups are aligned by column name. Files must be reachable by path from the
 from __future__ import annotations
 
 import csv
+import sys
 from collections.abc import Iterator
 from functools import reduce
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run in Python workers; ship them by value so that the workers need
+# only pandas, not this package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HEADER_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
                               T.StructField("labels", T.ArrayType(T.StringType()))])
 

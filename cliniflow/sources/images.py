@@ -9,13 +9,19 @@ that one folder of many scans does not end up in one task.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run in Python workers; ship them by value so that the workers need
+# only pandas, not this package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PropertyReader = Callable[[str], "dict[str, str] | None"]
 PROPERTIES_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
