@@ -1,6 +1,7 @@
 """Sources and sinks round-tripping files the tests write into a fresh folder."""
 
 import datetime as dt
+import importlib.util
 import json
 import os
 
@@ -99,3 +100,16 @@ def test_gate_closed_the_day_after_marker(spark):
     got = {r["manifest"]: (r["marker_date"], r["publish"])
            for r in lake.feed_publish_gate(listing).collect()}
     assert got == {"flow": (dt.date(2023, 1, 2), False), "il6": (None, False)}
+
+
+def test_default_image_reader_reports_unreadable_without_a_decoder(spark, scratch):
+    # A made-up image file; without a slide decoder installed its properties cannot be read.
+    p = os.path.join(scratch, "scan.svs")
+    with open(p, "w") as fh:
+        fh.write("not a real slide")
+    df = spark.createDataFrame([(p,)], "path string")
+    row = read_properties(df).first()
+    if importlib.util.find_spec("openslide") is None:
+        assert row["properties"] is None and row["read_error"] is None
+    else:
+        assert row["properties"] is None and row["read_error"] is not None
