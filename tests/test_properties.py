@@ -83,3 +83,30 @@ def test_inventory_upsert_is_idempotent_with_one_row_per_barcode(spark, prior_ro
     assert first == second
     assert len({b for b, _, _ in first}) == len(first)
     assert {b for b, _, _ in first} == {r[0] for r in prior_rows + batch_rows}
+
+
+@settings(max_examples=6, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from("abcdefghij"), st.sampled_from("abcdefghij")),
+                min_size=1, max_size=15))
+def test_components_equal_union_find(spark, edges):
+    from cliniflow.operators.graph import connected_components
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for n in {x for e in edges for x in e}:
+        groups.setdefault(find(n), []).append(n)
+    want = {n: min(g) for g in groups.values() for n in g}
+    df = spark.createDataFrame(edges, "a string, b string")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert got == want
