@@ -110,3 +110,31 @@ def test_components_equal_union_find(spark, edges):
     df = spark.createDataFrame(edges, "a string, b string")
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert got == want
+
+
+@settings(max_examples=6, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.dictionaries(st.sampled_from("abcdefghij"),
+                       st.one_of(st.none(), st.sampled_from("abcdefghijxy")), min_size=1))
+def test_root_closure_equals_walking_up(spark, parents):
+    from cliniflow.operators.graph import root_closure
+    rows = [(n, n.upper(), p if p in parents else None, p is not None and p not in parents)
+            for n, p in parents.items()]
+
+    def walk(n):
+        seen, depth = set(), 1
+        while True:
+            if n in seen:
+                return (None, None)
+            seen.add(n)
+            p = parents[n]
+            if p is None:
+                return (n.upper(), depth)
+            if p not in parents:
+                return (None, None)
+            n, depth = p, depth + 1
+
+    df = spark.createDataFrame(rows, "node_id string, label string, parent_id string, "
+                                     "parent_missing boolean")
+    got = {r["node_id"]: (r["root_label"], r["depth"]) for r in root_closure(df).collect()}
+    assert got == {n: walk(n) for n in parents}
