@@ -1,6 +1,6 @@
 """Graph operators over edge tables: connected components and root closure of parent links.
 
-Both run a logarithmic number of DataFrame rounds. Each round is checkpointed to the cluster's
+Both run a logarithmic number of DataFrame rounds. Each round is written to the cluster's
 checkpoint folder so the plan does not grow with the number of rounds, and each round ends with a
 small aggregate that tells whether another round is needed.
 """
@@ -12,12 +12,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cliniflow.session import ensure_rdd_checkpoint_dir
+from cliniflow.session import stored
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    ensure_rdd_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stored(df, "graph")
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -29,10 +28,12 @@ def _fingerprint(edges: DataFrame) -> tuple:
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label every node of an undirected graph with the least node of its component.
 
-    ``edges`` has string columns ``a`` and ``b``; a self pair ``(x, x)`` adds a lone node. Uses the
+    ``edges`` has columns ``a`` and ``b`` of one ordered type; a self pair ``(x, x)`` adds a lone node. Uses the
     alternating large-star / small-star rounds (Kiveris et al., 2014), which converge in a
-    logarithmic number of rounds and never gather a whole component in one group: a star's centre
-    keeps only its minimum, computed by a combinable ``min``. Returns ``node``, ``component``.
+    logarithmic number of rounds. A star's centre keeps only its minimum, computed by a combinable
+    ``min``. The minima are stored before they meet the edges again, because adaptive execution
+    splits the edges of a hot centre over tasks only when no aggregate feeds the join directly.
+    Returns ``node``, ``component``.
     """
     nodes = edges.select(F.col("a").alias("node")).unionByName(
         edges.select(F.col("b").alias("node"))).distinct()
@@ -43,13 +44,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     for _ in range(max_rounds):
         # Large star: every neighbour above u links to the minimum of u's neighbourhood.
         sym = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        m = sym.groupBy("a").agg(F.min("b").alias("m"))
+        m = _cut(sym.groupBy("a").agg(F.min("b").alias("m")))
         large = (sym.join(m, "a").where(F.col("b") > F.col("a"))
                  .select(F.col("b").alias("a"), F.least("m", "a").alias("b")))
-        large = large.where(F.col("a") != F.col("b")).distinct()
+        large = _cut(large.where(F.col("a") != F.col("b")).distinct())
         # Small star: u and its lower neighbours link to the least of them.
         oriented = large.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-        ms = oriented.groupBy("u").agg(F.min("v").alias("m"))
+        ms = _cut(oriented.groupBy("u").agg(F.min("v").alias("m")))
         small = (oriented.join(ms, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
                  .unionByName(ms.select(F.col("u").alias("a"), F.col("m").alias("b"))))
         e = _cut(small.where(F.col("a") != F.col("b"))
@@ -84,10 +85,10 @@ def root_closure(nodes: DataFrame) -> DataFrame:
          .when(F.col("parent_missing"), F.lit(True)).otherwise(F.lit(False)).alias("done"),
         F.when(F.col("parent_id").isNull() & ~F.col("parent_missing"), F.col("label"))
          .alias("root_label"),
-        F.when(F.col("parent_id").isNull() & ~F.col("parent_missing"), F.lit(1))
+        F.when(F.col("parent_id").isNull() & ~F.col("parent_missing"), F.lit(1).cast("long"))
          .alias("depth"),
         F.col("parent_id").alias("target"),
-        F.lit(1).alias("hops"))
+        F.lit(1).cast("long").alias("hops"))
     state = _cut(base)
     for _ in range(rounds):
         open_rows = state.where(~F.col("done"))

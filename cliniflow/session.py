@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. AQE coalesces small shuffle partitions and splits skewed
 # join partitions at run time; the session zone is pinned so that calendar dates of instants are UTC.
@@ -54,8 +54,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cliniflow/{name}/{uuid.uuid4().hex}"
 
 
-def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared root when the context has no folder yet."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{checkpoint_root(spark)}/cliniflow/rdd")
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table under the shared checkpoint root and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint``, but computes the rows once, keeps column
+    pruning, and gives the planner sizes, so joins with the result can be split when a key is hot.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
