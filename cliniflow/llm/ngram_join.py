@@ -13,12 +13,11 @@ these links leave apart are then compared with each other.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliniflow.llm.words import ngram_hashes, text_slices, word_hashes
@@ -118,34 +117,38 @@ def _prefixes(docs: DataFrame, n: int, percent: int, frequencies: np.ndarray) ->
     return docs.select("doc_id", "text").mapInArrow(describe, _DOCS)
 
 
-def _may_link(percent: int) -> F.Column:
-    """The length, positional and suffix filters on columns of sides ``x`` and ``y``.
+def _lengths_and_positions(percent: int, x: str, y: str) -> Column:
+    """The length and positional filters on posting structs ``x`` and ``y``.
 
-    With an overlap o, the similarity is o / (x.n + y.n - o). Positional: the joined n-gram stands
-    at position i of one prefix and j of the other, so o is at most 1 + what follows it on the
-    shorter side plus the smaller of i and j. Suffix: the sets differ in at least as many n-grams
-    as their parity sketches differ in bits.
+    With an overlap o, the similarity is o / (x.n + y.n - o). The joined n-gram stands at position i
+    of one prefix and j of the other, so o is at most the smaller of i and j, 1, and what follows the
+    n-gram on the shorter side.
     """
-    total = F.col("x.n") + F.col("y.n")
-    longest = (F.least("x.pos", "y.pos") + 1
-               + F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos")) - 1)
-    differing = sum((F.bit_count(F.col("x.parity")[k].bitwiseXOR(F.col("y.parity")[k]))
+    nx, ny, px, py = (F.col(f"{side}.{c}") for c in ("n", "pos") for side in (x, y))
+    most = F.least(px, py) + F.least(nx - px, ny - py)
+    return ((F.least(nx, ny) * 100 >= F.greatest(nx, ny) * percent)
+            & (most * (100 + percent) >= (nx + ny) * percent))
+
+
+def _parities(percent: int, x: str, y: str) -> Column:
+    """The suffix filter: sets differ in at least as many n-grams as their sketches in bits."""
+    differing = sum((F.bit_count(F.col(f"{x}.parity")[k].bitwiseXOR(F.col(f"{y}.parity")[k]))
                      for k in range(PARITY_BITS // 64)), F.lit(0))
-    return ((F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
-            & (longest * (100 + percent) >= total * percent)
-            & (differing * (100 + percent) <= total * (100 - percent)))
+    return differing * (100 + percent) <= (F.col(f"{x}.n") + F.col(f"{y}.n")) * (100 - percent)
 
 
-def _slot(column: str) -> F.Column:
+def _slot(column: str) -> Column:
     """Where a document id stands in the bit set: 1 to ``ID_BITS``."""
     return F.pmod(F.xxhash64(column), F.lit(ID_BITS)) + 1
 
 
-def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int, percent: int
-           ) -> DataFrame:
-    """The pairs ``a, b`` of classes whose whole sets reach the threshold.
+def _within_reach(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int, percent: int,
+                  parts: int) -> DataFrame:
+    """Pairs ``a, b`` of classes that do not differ too much in one of ``parts`` hash ranges.
 
-    Only texts of classes in some pair are shuffled: a bit set of fixed size marks their ids.
+    Sets reach the threshold when they differ in few enough n-grams. With one part this is the exact
+    test; with more it is a filter that moves only a fraction of the sets. Only texts of classes in
+    some pair are shuffled: a bit set of fixed size marks their ids.
     """
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = stored(classes.select("node", "doc_id").join(nodes, "node"), "ngram_join")
@@ -165,32 +168,43 @@ def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int, percen
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for i, j in text_slices(texts):
                 doc, grams = _distinct_ngrams(texts[i:j], n)
+                size = np.bincount(doc, minlength=j - i)
+                near = grams <= np.uint64((2 ** 64 - 1) // parts)
+                doc, grams = doc[near], grams[near]
                 cut = np.searchsorted(doc, np.arange(j - i + 1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[i:j], pa.int64()),
+                    [pa.array(ids[i:j], pa.int64()), pa.array(size, pa.int64()),
                      pa.array([grams[s:e].tobytes() for s, e in zip(cut, cut[1:])], pa.binary())],
-                    names=["doc_id", "grams"])
+                    names=["doc_id", "n", "grams"])
 
-    found = (docs.select("doc_id", "text",
-                         F.bitmap_bucket_number(slot).alias("bucket"),
+    found = (docs.select("doc_id", "text", F.bitmap_bucket_number(slot).alias("bucket"),
                          F.bitmap_bit_position(slot).alias("position"))
-             .mapInArrow(sets, "doc_id long, grams binary"))
-    found = stored(found.join(wanted, "doc_id").select("node", "grams"), "ngram_join")
+             .mapInArrow(sets, "doc_id long, n long, grams binary"))
+    found = stored(found.join(wanted, "doc_id").select("node", "n", "grams"), "ngram_join")
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.concatenate((x, y))
+            for total, x, y in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4)):
+                both = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)])
                 both.sort(kind="stable")
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= percent * (len(both) - common))
+                differing = len(both) - 2 * int(np.count_nonzero(both[1:] == both[:-1]))
+                keep.append(differing * (100 + percent) <= total * (100 - percent))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(found.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
-            .join(found.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
-            .select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"))
+    x, y = (found.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"),
+                         F.col("grams").alias(f"grams_{side}")) for side in ("a", "b"))
+    return (pairs.join(y, "b").join(x, "a")
+            .select("a", "b", F.col("n_a") + F.col("n_b"), "grams_a", "grams_b")
+            .mapInArrow(compare, "a long, b long"))
+
+
+def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int, percent: int
+           ) -> DataFrame:
+    """The pairs whose whole sets reach the threshold; an eighth of the sets rules out most others."""
+    for parts in (8, 1):
+        pairs = stored(_within_reach(docs, classes, pairs, n, percent, parts), "ngram_join")
+    return pairs
 
 
 def similar_documents(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFrame:
@@ -213,30 +227,33 @@ def similar_documents(docs: DataFrame, ngram: int = 5, percent: int = 80) -> Dat
         F.first("parity").alias("parity"), F.first("prefix").alias("prefix")), "ngram_join")
     postings = classes.select("node", "n", F.posexplode("prefix").alias("pos", "gram"))
     repeated = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
-    shared = stored(postings.join(repeated.select("gram"), "gram")
-                    .join(classes.select("node", "parity"), "node"), "ngram_join")
+    shared = stored(postings.join(repeated.select("gram"), "gram"), "ngram_join")
+    sketches = classes.select("node", F.struct("n", "parity").alias("set"))
 
     # One leader per n-gram: the class in whose set it is among the rarest.
-    side = F.struct("pos", "n", "node", "parity")
-    leaders = stored(shared.groupBy("gram").agg(F.min(side).alias("y")), "ngram_join")
-    pairs = (shared.select("gram", side.alias("x")).join(leaders, "gram")
-             .where((F.col("x.node") != F.col("y.node")) & _may_link(percent))
+    posting = F.struct("pos", "n", "node")
+    leaders = stored(shared.groupBy("gram").agg(F.min(posting).alias("y")), "ngram_join")
+    pairs = (shared.select("gram", posting.alias("x")).join(leaders, "gram")
+             .where((F.col("x.node") != F.col("y.node")) & _lengths_and_positions(percent, "x", "y"))
              .select(F.col("y.node").alias("a"), F.col("x.node").alias("b")).distinct())
-    links = stored(_links(docs, classes, stored(pairs, "ngram_join"), ngram, percent),
-                   "ngram_join")
+    pairs = (pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
+             .where(_parities(percent, "x", "y")).select("a", "b"))
+    links = _links(docs, classes, stored(pairs, "ngram_join"), ngram, percent)
     groups = stored(connected_components(links), "ngram_join")
 
     # Classes that the leaders have not connected meet each other.
-    apart = shared.join(groups, "node", "left").select(
-        "gram", F.struct("pos", "n", "node", "parity",
-                         F.coalesce("component", "node").alias("part")).alias("x"))
-    open_grams = apart.groupBy("gram").agg(
-        F.min("x.part").alias("lo"), F.max("x.part").alias("hi")).where("lo < hi").select("gram")
-    apart = stored(apart.join(open_grams, "gram"), "ngram_join")
-    rest = (apart.join(apart.select("gram", F.col("x").alias("y")), "gram")
-            .where((F.col("x.part") != F.col("y.part"))
-                   & (F.col("x.node") < F.col("y.node")) & _may_link(percent))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    part = shared.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node"))
+    open_grams = part.groupBy("gram").agg(
+        F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("gram")
+    apart = stored(part.join(open_grams, "gram").join(classes.select("node", "parity"), "node")
+                   .select("gram", F.struct("pos", "n", "node", "parity", "part").alias("set")),
+                   "ngram_join")
+    rest = (apart.alias("x").join(apart.alias("y"), F.col("x.gram") == F.col("y.gram"))
+            .where((F.col("x.set.part") != F.col("y.set.part"))
+                   & (F.col("x.set.node") < F.col("y.set.node"))
+                   & _lengths_and_positions(percent, "x.set", "y.set")
+                   & _parities(percent, "x.set", "y.set"))
+            .select(F.col("x.set.node").alias("a"), F.col("y.set.node").alias("b")).distinct())
     links = links.union(_links(docs, classes, stored(rest, "ngram_join"), ngram, percent))
 
     groups = stored(connected_components(stored(links, "ngram_join")), "ngram_join")
