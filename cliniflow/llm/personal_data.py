@@ -27,6 +27,8 @@ KINDS = list(PATTERNS)
 TERM = r"(?<![\p{L}\p{N}])[\p{Lu}0-9][\p{L}\p{N}]{2,}+"
 #: Characters on either side of an identifier in which a term counts as occurring with it.
 CONTEXT = 60
+#: Contexts count as different when all of so many hash marks of their words differ.
+CONTEXT_MARKS = 3
 #: A term discloses an identifier when it gives away this share of the identifier's information,
 #: seen in at least two different contexts. From the second share on it is removed.
 DISCLOSING, IDENTIFYING = 0.8, 0.95
@@ -97,11 +99,18 @@ def identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(*[_of_kind(text, kind) for kind in KINDS]))
 
 
+def _context_mark(k: int) -> Column:
+    """The least hash of the longer words around a term; edited copies mostly keep it."""
+    others = F.filter("words", lambda w: (F.length(w) > 3) & ~w.contains(F.col("term.value")))
+    return F.coalesce(F.array_min(F.transform(others, lambda w: F.xxhash64(w, F.lit(k)))),
+                      F.lit(0)).alias(f"context_{k}")
+
+
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """Places where a term gives away an identifier next to it.
 
     ``docs`` has a unique ``doc_id`` and ``text``. Of a term and an identifier, the co-occurrences in
-    different contexts are counted, so copies of one passage count once. The share of the
+    different contexts are counted, so exact and near copies of one passage count once. The share of the
     identifier's information that the term holds is 1 - log(n(t) / n(t, i)) / log(N / n(i)), with N
     documents in all, n(t) and n(i) of them holding the term and the identifier. Returns ``doc_id``
     and ``terms``, spans of kind ``term`` (to be generalised) or ``name`` (to be removed).
@@ -120,14 +129,15 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
                      F.substring("text", F.col("id.end") + 1, F.lit(CONTEXT)).alias("text"))))
         .alias("side"))
     near = stored(near.select(
-        "doc_id", "identifier", F.xxhash64("side.text").alias("context"), F.col("side.at").alias("at"),
+        "doc_id", "identifier", F.split("side.text", r"\s+").alias("words"),
+        F.col("side.at").alias("at"),
         F.explode(_matches(F.col("side.text"), TERM)).alias("term")).select(
-        "doc_id", "identifier", "context", F.lower("term.value").alias("term"),
+        "doc_id", "identifier", *[_context_mark(k) for k in range(CONTEXT_MARKS)], F.lower("term.value").alias("term"),
         (F.col("at") + F.col("term.start")).alias("start"),
         (F.col("at") + F.col("term.end")).alias("end")), "personal_data")
 
-    together = near.groupBy("term", "identifier").agg(
-        F.count_distinct("context").alias("both")).where("both > 1")
+    marks = [F.count_distinct(f"context_{k}") for k in range(CONTEXT_MARKS)]
+    together = near.groupBy("term", "identifier").agg(F.least(*marks).alias("both")).where("both > 1")
     of_identifier = near.groupBy("identifier").agg(F.count_distinct("doc_id").alias("n_identifier"))
     terms = (docs.select(F.explode(F.array_distinct(F.transform(
         F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower))).alias("term"))
