@@ -8,6 +8,7 @@ keep turning up for later documents. No shuffle is needed, and a lost task is si
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections.abc import Iterator
@@ -18,7 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
+# How the vocabulary's texts are cut before merging: contractions, letters, digits, signs, white space.
+_PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_OF_DOCUMENT = 1
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -36,15 +39,16 @@ class TokenBytes(dict):
     _inner_space = re.compile(r"\s \s")
 
     def __init__(self, path: str, limit: int = 400_000):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._encode = tiktoken.Encoding("vocabulary", pat_str=_PIECES, mergeable_ranks=ranks,
+                                         special_tokens={}).encode_ordinary
         self._limit = limit
 
     def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return np.array(self._encode(text), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self._ids(word)
@@ -125,7 +129,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048) -> DataFr
     """Pack all documents into sequences of at most ``size`` tokens (a power of two).
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A document is the ids of its
-    whole text by the tokenizer file ``vocabulary`` and one end id, so a null or empty text is the
+    whole text by the rank file ``vocabulary`` of a byte-level tokenizer and one end id, so a null or empty text is the
     end id alone. Rows with a null or repeated ``doc_id`` are packed like any other. Returns a row
     per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``,
     ``sequence_id``, ``offset`` in the sequence and the piece's ``tokens`` (little-endian 32-bit

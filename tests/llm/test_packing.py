@@ -6,7 +6,6 @@ import os
 from collections import defaultdict
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -14,24 +13,25 @@ from tokenizers import Tokenizer
 from cliniflow.llm.packing import VOCABULARY, Packer, TokenBytes, pack_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+TOKENIZER = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+TOKENIZER.encode_special_tokens = True
+ENCODER = TokenBytes(PATH)
 
 
-@pytest.fixture(scope="module")
-def tokenizer():
-    t = Tokenizer.from_file(PATH)
-    t.encode_special_tokens = True
-    return t
-
-
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=1000, deadline=None)
 @given(st.text(st.sampled_from("ab1'st.,é \n\t \x1c  ö<|>漢"), max_size=40))
 def test_cached_words_give_the_tokenizers_ids(text):
-    encoder = test_cached_words_give_the_tokenizers_ids.__dict__.setdefault("e", TokenBytes(PATH))
-    plain = encoder._tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain
+    plain = TOKENIZER.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ENCODER.encode(text), "<u4").tolist() == plain
+
+
+def test_sample_documents_give_the_tokenizers_ids(spark, sf001):
+    for row in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect():
+        plain = TOKENIZER.encode(row["text"], add_special_tokens=False).ids
+        assert np.frombuffer(ENCODER.encode(row["text"]), "<u4").tolist() == plain
 
 
-def test_round_trip(spark, tokenizer):
+def test_round_trip(spark):
     texts = [None, "", "It's  a   test.\n \nTwo", "<|endoftext|>", "word " * 9000, "x" * 5000]
     texts += [f"Text number {i} " * (i % 90) for i in range(400)]
     rows = [(i, t, 7) for i, t in enumerate(texts)]
@@ -43,7 +43,7 @@ def test_round_trip(spark, tokenizer):
         of_sequence[p["sequence_id"]].append(p)
     for i, text in enumerate(texts):
         own = sorted(of_doc[i], key=lambda p: p["start"])
-        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+        ids = TOKENIZER.encode(text or "", add_special_tokens=False).ids + [1]
         assert np.frombuffer(b"".join(p["tokens"] for p in own), "<u4").tolist() == ids
         assert {p["doc_tokens"] for p in own} == {len(ids)}
     for own in of_sequence.values():
