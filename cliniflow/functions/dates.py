@@ -71,11 +71,14 @@ def serial_or_timestamp(c, fmt: str = INVENTORY_TIMESTAMP_FORMAT) -> Column:
     """Repair a mixed scan-date column.
 
     Text of digits only with fewer than ten characters is a day serial counted from 1899-12-30 at
-    midnight; other text is read with ``fmt``; anything else, empty text included, is NULL.
+    midnight, NULL when that day is after the year 9999; other text is read with ``fmt``; anything
+    else, empty text included, is NULL.
     """
     c = as_col(c)
     is_serial = c.rlike(r"^[0-9]+$") & (F.length(c) < SERIAL_MAX_CHARS)
-    serial_day = F.date_add(F.lit(SERIAL_EPOCH), c.try_cast("int"))
+    days = c.try_cast("int")
+    last = (_dt.date(9999, 12, 31) - SERIAL_EPOCH).days
+    serial_day = F.date_add(F.lit(SERIAL_EPOCH), F.when(days <= last, days))
     return F.when(is_serial, serial_day.cast("timestamp_ntz")).otherwise(try_timestamp_ntz(c, fmt))
 
 

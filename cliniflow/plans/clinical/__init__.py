@@ -106,13 +106,14 @@ def subject_status(studies: DataFrame, patients: DataFrame, visits: DataFrame,
     # is the derived side left-joined to the reported side.
     status = derived.join(reported, F.col("_d_number") == F.col("_r_number"), "left").select(
         F.col("_d_number").alias("_number"),
-        F.coalesce("subject_status", "derived_status").alias("subject_status"),
+        F.coalesce("subject_status", "derived_status").alias("subject_status"), "source_file_name")
+    # The defaults come after this join, so that patients without a screening number get them too.
+    out = base.join(status, base["screening_number"] == status["_number"], "left")
+    return out.select(
+        *STUDY_COLUMNS, *PATIENT_COLUMNS, "subject_status",
         F.coalesce(F.col("source_file_name"), F.lit(DEFAULT_STATUS_SOURCE)).alias("file_name"),
         F.coalesce(status_file_date("source_file_name"),
                    F.date_sub(F.lit(as_of), 1)).alias("file_date"))
-    out = base.join(status, base["screening_number"] == status["_number"], "left")
-    return out.select(*STUDY_COLUMNS, *PATIENT_COLUMNS, "subject_status", "file_name",
-                      "file_date")
 
 
 def sorted_subject_status(df: DataFrame) -> DataFrame:

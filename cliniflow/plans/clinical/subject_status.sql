@@ -25,16 +25,16 @@ WITH base AS (
 ), status AS (
   SELECT d.screening_number,
          coalesce(r.value, d.derived_status) AS subject_status,
-         coalesce(r.source_file_name, 'gCORE_DI_MDH') AS file_name,
-         coalesce(CASE WHEN regexp_full_match(substr(r.source_file_name, 25, 8), '[0-9]{8}')
-                       THEN try_strptime(substr(r.source_file_name, 25, 8), '%Y%m%d')::DATE END,
-                  DATE '2023-01-02') AS file_date
+         r.source_file_name
   FROM reported r FULL OUTER JOIN derived d ON r.screening_number = d.screening_number
   WHERE d.screening_number IS NOT NULL
 )
 SELECT b.study_id, b.therapeutic_area, b.full_title, b.molecule_name, b.screening_number,
        b.patient_number, b.arm_name, b.cohort_name, b.indication, b.gender, b.dob,
        b.site_number, b.site_name, b.site_country, b.principal_investigator,
-       st.subject_status, st.file_name, st.file_date
+       st.subject_status, coalesce(st.source_file_name, 'gCORE_DI_MDH') AS file_name,
+       coalesce(CASE WHEN regexp_full_match(substr(st.source_file_name, 25, 8), '[0-9]{8}')
+                     THEN try_strptime(substr(st.source_file_name, 25, 8), '%Y%m%d')::DATE END,
+                DATE '2023-01-02') AS file_date
 FROM base b LEFT JOIN status st ON b.screening_number = st.screening_number
 ORDER BY b.screening_number NULLS FIRST

@@ -13,7 +13,7 @@ from cliniflow.functions.codes import class_code, specimen_type, timepoint
 from cliniflow.functions.dates import file_token_date
 from cliniflow.functions.ids import remove_all, specimen_id, strip_float_tail
 from cliniflow.operators.latest import newest_files, newest_snapshot, snapshot_sequence
-from cliniflow.sources.tables import LAB_FEED_COLUMNS, read_table, require_columns
+from cliniflow.sources.tables import LAB_FEED_COLUMNS, read_feed, read_table, require_columns
 
 # Identifier columns of the lab feed that come back from exports with a float tail.
 LAB_ID_COLUMNS = ("patient_id", "screening_number", "accession_number", "container_barcode")
@@ -186,7 +186,7 @@ def lab_receipt_turnaround(lab: DataFrame, late_after_days: int = 7) -> DataFram
 # Entry points ---------------------------------------------------------------------------------
 
 def lab_feed_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return lab_feed_load(read_table(spark, root, "lab_containers"))
+    return lab_feed_load(read_feed(spark, root, "lab_containers", ("file_name", *LAB_FEED_COLUMNS)))
 
 
 def specimen_class_decode_job(spark: SparkSession, root: str) -> DataFrame:

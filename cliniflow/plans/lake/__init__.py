@@ -40,7 +40,8 @@ TEMPLATE_STEM_MARKER = "<"
 # Dataset-name parts (any case) that mark inventory and results feeds.
 CENSUS_KINDS = {"inventory": ("_h", "_inv"), "results": ("_h", "_res")}
 
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# A comma is put before the line, so that an empty first field is matched like any other.
+_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 _RULES_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("oldColumnName", T.StringType()),
     T.StructField("newColumnName", T.StringType())]))
@@ -68,7 +69,7 @@ def csv_header_fields(line) -> Column:
     NULL for a NULL line.
     """
     line = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -154,9 +155,9 @@ def route_manifests(matched: DataFrame) -> DataFrame:
                                                         "original_filename")).alias("m"))
     il6 = picked.select(F.lit("il6").alias("manifest"), "m.filepath", "m.filename",
                         "m.original_filename")
-    excluded = picked.where(F.col("pattern") == FLOW_EXCLUDED_PATTERN).select(
-        F.col("m.filepath").alias("filepath"))
-    flow = matched.join(excluded, "filepath", "left_anti").select(
+    row = ["filepath", "filename", "original_filename"]
+    excluded = picked.where(F.col("pattern") == FLOW_EXCLUDED_PATTERN).select("m.*")
+    flow = matched.join(excluded, row, "left_anti").select(
         F.lit("flow").alias("manifest"), "filepath", "filename", "original_filename")
     return il6.unionByName(flow)
 
@@ -220,7 +221,7 @@ def rename_rules(listing: DataFrame) -> DataFrame:
     """Rules (old, new) of the JSON rule files of inventory datasets; absent keys are NULL."""
     folders = lake_files(listing).where(contains_all_ci("dataset", CENSUS_KINDS["inventory"]))
     rules = folders.where(F.col("file_name").endswith(".json") & F.col("body").isNotNull()
-                          & F.ltrim(F.col("body")).startswith("["))
+                          & F.col("body").rlike(r"^\s*\["))
     parsed = rules.select(F.explode(F.from_json("body", _RULES_SCHEMA)).alias("r"))
     return parsed.where(F.col("r").isNotNull()).select(
         F.col("r.oldColumnName").alias("old_column_name"),

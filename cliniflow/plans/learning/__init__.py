@@ -153,17 +153,19 @@ def predict_magnification(model: MagnificationModel, features: DataFrame) -> Dat
 
 def magnification_imputation(listing: DataFrame) -> DataFrame:
     """Objective magnification of every catalogued image: observed where the header has it,
-    predicted by the model otherwise (``source`` tells which), with the model's confidence."""
+    else predicted by the model or, where no model does better, the most common one (``source``
+    tells which), with the confidence of the guess."""
     features = image_features(listing)
     model = fit_magnification_model(features)
     scored = predict_magnification(model, features.withColumnRenamed("observed_power", "_obs")
                                    .withColumn("observed_power", F.col("_obs")))
     observed = F.col("_obs").isNotNull()
+    guess = F.lit("predicted" if model.forest else "most_common")
     return scored.select(
         "path", "stem",
         F.concat(F.when(observed, F.col("_obs")).otherwise(F.col("predicted_power")), F.lit("x"))
         .alias("max_magnification"),
-        F.when(observed, F.lit("observed")).otherwise(F.lit("predicted")).alias("source"),
+        F.when(observed, F.lit("observed")).otherwise(guess).alias("source"),
         F.when(~observed, F.col("confidence")).alias("confidence"),
         "read_error")
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cliniflow.functions.ids import strip_float_tail
+from cliniflow.operators.joins import anti_join_null_safe
 from cliniflow.sources.tables import read_table
 
 MAX_EDITS = 1
@@ -57,8 +58,8 @@ def link_subjects(records: DataFrame, patients: DataFrame) -> DataFrame:
                        "inner").select("source", "record_id", "screening_number",
                                        "patient_rec_id", "matched_screening_number",
                                        F.lit(0).alias("distance"), F.lit("exact").alias("match_type"))
-    rest = keyed.join(exact.select("source", "record_id", "screening_number"),
-                      ["source", "record_id", "screening_number"], "left_anti")
+    record = ["source", "record_id", "screening_number"]
+    rest = anti_join_null_safe(keyed, exact.select(record), record)
     rv = rest.select("*", F.explode(F.array_distinct(deletion_variants(F.col("screening_number"))))
                      .alias("_v"))
     cv = clinical.select("*", F.explode(F.array_distinct(
@@ -69,8 +70,7 @@ def link_subjects(records: DataFrame, patients: DataFrame) -> DataFrame:
         .select("source", "record_id", "screening_number", "patient_rec_id",
                 "matched_screening_number", "distance", F.lit("fuzzy").alias("match_type"))
     matched = exact.unionByName(fuzzy)
-    unmatched = records.join(matched.select("source", "record_id", "screening_number"),
-                             ["source", "record_id", "screening_number"], "left_anti")
+    unmatched = anti_join_null_safe(records, matched.select(record), record)
     none = unmatched.select("source", "record_id", "screening_number",
                             F.lit(None).cast("long").alias("patient_rec_id"),
                             F.lit(None).cast("string").alias("matched_screening_number"),

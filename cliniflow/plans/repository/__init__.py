@@ -19,7 +19,8 @@ from cliniflow.operators.joins import full_outer_join, left_join_routing_nulls
 from cliniflow.operators.latest import newest_snapshot
 from cliniflow.plans.clinical import DEFAULT_STUDY, study_patients
 from cliniflow.plans.lab import lab_feed_load
-from cliniflow.sources.tables import REPOSITORY_FEED_COLUMNS, read_table, require_columns
+from cliniflow.sources.tables import (REPOSITORY_FEED_COLUMNS, read_feed, read_table,
+                                      require_columns)
 
 # Feed column -> published name; unlisted feed columns keep their names.
 REPOSITORY_RENAMES = {
@@ -291,7 +292,8 @@ def sample_status_summary(samples: DataFrame) -> DataFrame:
 # Entry points ---------------------------------------------------------------------------------
 
 def repository_feed_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return repository_feed_load(read_table(spark, root, "repository_samples"))
+    return repository_feed_load(read_feed(spark, root, "repository_samples",
+                                          ("file_name", *REPOSITORY_FEED_COLUMNS)))
 
 
 def sample_lineage_job(spark: SparkSession, root: str) -> DataFrame:

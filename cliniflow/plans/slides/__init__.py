@@ -25,7 +25,7 @@ from cliniflow.operators.joins import anti_join_null_safe
 from cliniflow.operators.latest import asc, desc, first_per_group
 from cliniflow.session import work_dir
 from cliniflow.sources.snapshot import VersionedTable
-from cliniflow.sources.tables import INVENTORY_TEXT_COLUMNS, SCHEMAS, read_table
+from cliniflow.sources.tables import INVENTORY_TEXT_COLUMNS, SCHEMAS, read_table, table_path
 
 SLIDES_SHARE = "slides"
 DEFAULT_AS_OF = _dt.date(2022, 12, 31)
@@ -259,7 +259,7 @@ def inventory_by_study(inventory: DataFrame) -> DataFrame:
 
 def _inputs(spark: SparkSession, root: str):
     return (read_table(spark, root, "scanned_slides"), read_table(spark, root, "share_files"),
-            inventory_state_load(read_table(spark, root, "inventory_sheet")))
+            inventory_state_load(read_inventory_sheet(spark, table_path(root, "inventory_sheet"))))
 
 
 def latest_scan_per_barcode_job(spark: SparkSession, root: str) -> DataFrame:
@@ -267,7 +267,7 @@ def latest_scan_per_barcode_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory_state_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return inventory_state_load(read_table(spark, root, "inventory_sheet"))
+    return inventory_state_load(read_inventory_sheet(spark, table_path(root, "inventory_sheet")))
 
 
 def new_scan_delta_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cliniflow.functions.dates import TISSUE_TIMESTAMP_FORMATS, first_timestamp_
 from cliniflow.functions.ids import strip_float_tail
 from cliniflow.operators.latest import newest_snapshot
 from cliniflow.plans.clinical import DEFAULT_STUDY
-from cliniflow.sources.tables import TISSUE_FEED_COLUMNS, read_table, require_columns
+from cliniflow.sources.tables import TISSUE_FEED_COLUMNS, read_feed, require_columns
 
 # Export column -> published name, in output order.
 TISSUE_RENAMES = {
@@ -41,4 +41,5 @@ def tissue_feed(tissue: DataFrame, study: str = DEFAULT_STUDY) -> DataFrame:
 
 
 def tissue_feed_job(spark: SparkSession, root: str, study: str = DEFAULT_STUDY) -> DataFrame:
-    return tissue_feed(read_table(spark, root, "tissue_biopsies"), study)
+    return tissue_feed(read_feed(spark, root, "tissue_biopsies",
+                                 ("file_name", *TISSUE_FEED_COLUMNS)), study)

@@ -59,13 +59,21 @@ def csv_headers(spark: SparkSession, paths) -> DataFrame:
 
 
 def unique_names(labels: list[str]) -> list[str]:
-    """Labels made unique by position: a repeated label gets ``_2``, ``_3`` ... appended."""
-    seen: dict[str, int] = {}
+    """Labels made unique by position: a repeated label gets the first free of ``_2``, ``_3`` ...
+
+    Case is ignored, as in Spark's column names, and a label that stands in the file as it is keeps
+    its name: ``a, a_2, a`` gives ``a, a_2, a_3``.
+    """
+    given = {label.lower() for label in labels}
+    used: set[str] = set()
     out = []
     for label in labels:
-        n = seen.get(label, 0) + 1
-        seen[label] = n
-        out.append(label if n == 1 else f"{label}_{n}")
+        name, n = label, 1
+        while name.lower() in used or n > 1 and name.lower() in given:
+            n += 1
+            name = f"{label}_{n}"
+        used.add(name.lower())
+        out.append(name)
     return out
 
 

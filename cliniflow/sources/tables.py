@@ -122,6 +122,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_feed(spark: SparkSession, root: str, name: str, kept) -> DataFrame:
+    """Read a feed table, failing when its files lack one of the columns ``kept``.
+
+    A declared schema would read a missing column as NULL, so the files' own schema is checked.
+    """
+    require_columns(spark.read.parquet(table_path(root, name)), kept, name)
+    return read_table(spark, root, name)
+
+
 def require_columns(df: DataFrame, columns, what: str) -> DataFrame:
     """Fail when any of ``columns`` is missing from ``df`` (a keep-list is the feed's contract)."""
     present = set(df.columns)
