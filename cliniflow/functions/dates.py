@@ -30,6 +30,30 @@ def yyyymmdd_date(c) -> Column:
     return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
+def iso_date(c) -> Column:
+    """Text written ``yyyy-MM-dd`` read as a date; NULL for anything else or an impossible date."""
+    c = as_col(c)
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+
+
+def leading_date(c) -> Column:
+    """The date that text begins with: ``yyyy-MM-dd``, ``dd-MMM-yyyy`` or ``dd MMM yyyy``.
+
+    Months are English in any case; whatever follows the date is ignored.
+    """
+    head = F.substring(as_col(c), 1, 11)
+    named = F.when(head.rlike(r"^[0-9]{2}([- ])[A-Za-z]{3}\1[0-9]{4}"),
+                   F.try_to_date(F.translate(head, " ", "-"), "dd-MMM-yyyy"))
+    return F.coalesce(iso_date(F.substring(head, 1, 10)), named)
+
+
+def written_date(c) -> Column:
+    """Text written ``yyyy-MM-dd``, with or without ``HH:mm``, or ``dd-MMM-yyyy`` as a date."""
+    c = as_col(c)
+    whole = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2})?|[0-9]{2}-[A-Za-z]{3}-[0-9]{4})$"
+    return F.when(c.rlike(whole), leading_date(c))
+
+
 def file_date_token(file_name) -> Column:
     """Snapshot token of a file name: text after the last ``_`` up to the first ``.`` after it.
 

@@ -6,10 +6,11 @@ as text, detection-limit markers such as ``<LLOQ``, ``NR``, empty text or nothin
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cliniflow.operators.reshape import stack_cells, unpivot_reported
+from cliniflow.plans.clinical import DEFAULT_STUDY, study_patients
 from cliniflow.sources.tables import ASSAY_ANCHOR_COLUMNS, read_table
 
 ASSAY_ANCHORS = ("file_name", *ASSAY_ANCHOR_COLUMNS)
@@ -17,6 +18,8 @@ ASSAY_ANCHORS = ("file_name", *ASSAY_ANCHOR_COLUMNS)
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
+# Visits whose value is a subject's baseline, the first that has one.
+BASELINE_VISITS = ("D1", "SCR")
 
 
 def assay_columns(df: DataFrame, after: str = "visit_code") -> list[str]:
@@ -67,6 +70,33 @@ def approx_assay_quantiles(assays: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     return g.select("assay", "n_values", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
+def assay_response_by_arm(studies: DataFrame, patients: DataFrame, assays: DataFrame,
+                          study: str = DEFAULT_STUDY) -> DataFrame:
+    """Mean change of every assay from baseline per treatment arm and visit.
+
+    A subject's value at a visit is the mean of its numeric cells there, and every subject weighs the
+    same. Subjects without a baseline or an arm are left out.
+    """
+    columns = assay_columns(assays)
+    means = assays.where((F.col("study_id") == study) & F.col("screening_id").isNotNull()) \
+        .groupBy("screening_id", "visit_code").agg(*[F.avg(numeric_value(c)).alias(c) for c in columns])
+    values = means.select("screening_id", "visit_code", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("assay"), F.col(c).alias("value")) for c in columns]))).dropna(
+        subset=["value"])
+    of_subject = Window.partitionBy("screening_id", "assay")
+    baseline = F.coalesce(*[F.max(F.when(F.col("visit_code") == v, F.col("value"))).over(of_subject)
+                            for v in BASELINE_VISITS])
+    arms = study_patients(studies, patients, study).groupBy(
+        F.col("screening_number").alias("screening_id")).agg(
+        F.max_by("arm_name", "patient_rec_id").alias("arm_name"))
+    later = values.withColumn("baseline", baseline).where(
+        ~F.col("visit_code").isin(*BASELINE_VISITS) & F.col("baseline").isNotNull())
+    return later.join(arms.where(F.col("arm_name").isNotNull()), "screening_id") \
+        .groupBy("arm_name", "assay", "visit_code").agg(
+        F.count(F.lit(1)).alias("subjects"), F.avg("baseline").alias("mean_baseline"),
+        F.avg(F.col("value") - F.col("baseline")).alias("mean_change"))
+
+
 def assay_results_long_job(spark: SparkSession, root: str) -> DataFrame:
     return assay_results_long(read_table(spark, root, "assay_panels"))
 
@@ -77,3 +107,8 @@ def assay_result_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_assay_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_assay_quantiles(read_table(spark, root, "assay_panels"))
+
+
+def assay_response_by_arm_job(spark: SparkSession, root: str) -> DataFrame:
+    return assay_response_by_arm(*[read_table(spark, root, n) for n in
+                                   ("trial_studies", "trial_patients", "assay_panels")])

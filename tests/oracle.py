@@ -12,7 +12,8 @@ import duckdb
 
 TABLES = ("trial_studies", "trial_patients", "patient_visits", "status_subjects",
           "status_values", "lab_containers", "repository_samples", "assay_panels",
-          "tissue_biopsies", "scanned_slides", "share_files", "inventory_sheet")
+          "tissue_biopsies", "scanned_slides", "share_files", "inventory_sheet",
+          "vendor_files", "vendor_rows")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

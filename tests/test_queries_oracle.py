@@ -17,6 +17,8 @@ CASES = sorted((p.parent.name, p.stem) for p in PLANS.glob("*/*.sql")
                if hasattr(importlib.import_module(f"cliniflow.plans.{p.parent.name}"),
                           f"{p.stem}_job"))
 ORDERED = {"visit_listing"}
+# Means of few measured values often end in a 5 at the seventh place, where rounding to six may differ.
+DIGITS = {"assay_response_by_arm": 9}
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +32,7 @@ def test_job_matches_sql(spark, cons, data, package, name):
     root, con = cons[data]
     module = importlib.import_module(f"cliniflow.plans.{package}")
     df = getattr(module, f"{name}_job")(spark, root)
-    oracle.assert_same(df, con, sql_text(module.__file__, name))
+    oracle.assert_same(df, con, sql_text(module.__file__, name), DIGITS.get(name, 6))
 
 
 def test_sorted_outputs_keep_their_order(spark, cons):
