@@ -1,15 +1,16 @@
 """Models learned from the feeds themselves: specimen type from class descriptions, objective
 magnification from image properties, and canonical column names from recorded renames.
 
-All three use Spark ML pipelines: features are built with native transformers, the training rows
-are aggregated (distinct) before fitting, and predictions are a distributed ``transform``.
+The first two are Spark ML pipelines: features are built with native transformers, the training rows
+are aggregated (distinct) before fitting, and predictions are a distributed ``transform``. Column
+names are compared with the recorded examples in plain joins.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.ml.feature import (HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer,
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import (HashingTF, IndexToString, RegexTokenizer, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cliniflow.functions.codes import class_code, specimen_type, strip_qualifiers
 from cliniflow.functions.slides import OBJECTIVE_POWER_KEY
+from cliniflow.operators.latest import asc, desc, first_per_group
 from cliniflow.plans.lake import (csv_header_fields, lake_files, newest_file_per_dataset,
                                   rename_rules)
 from cliniflow.plans.slides import slide_file_catalog
@@ -180,82 +182,63 @@ def _label_text(col: str) -> F.Column:
     return F.lower(strip_qualifiers(F.col(col)))
 
 
-def _trigram_stages(input_col: str):
-    return [
-        RegexTokenizer(inputCol=input_col, outputCol="_chars", pattern="", minTokenLength=1,
-                       toLowercase=True, gaps=True),
-        NGram(n=3, inputCol="_chars", outputCol="_grams"),
-        HashingTF(inputCol="_grams", outputCol="_features", numFeatures=1 << 14),
-    ]
+def recorded_renames(listing: DataFrame) -> DataFrame:
+    """(label, canonical) per renamed label: the name recorded most often, the first in order if tied."""
+    rules = rename_rules(listing).select(
+        F.col("old_column_name").alias("label"),
+        strip_qualifiers("new_column_name").alias("canonical")).where("label != canonical")
+    counted = rules.groupBy("label", "canonical").agg(F.count(F.lit(1)).alias("n"))
+    return first_per_group(counted, ["label"], [desc("n"), asc("canonical")]).drop("n")
 
 
-def canonical_names(listing: DataFrame) -> DataFrame:
-    """Canonical column names: labels of each dataset's newest CSV and renamed-to names."""
+def canonical_names(listing: DataFrame, renames: DataFrame) -> DataFrame:
+    """Labels of each dataset's newest CSV and renamed-to names, without those renamed themselves."""
     newest = newest_file_per_dataset(listing).select("path")
     current = lake_files(listing).join(newest, "path", "left_semi").select(
-        F.explode(csv_header_fields("first_line")).alias("canonical"))
-    renamed = rename_rules(listing).where(F.col("new_column_name").isNotNull()).select(
-        strip_qualifiers("new_column_name").alias("canonical"))
-    return current.unionByName(renamed).distinct()
-
+        F.explode(csv_header_fields("first_line")).alias("label"))
+    names = current.union(renames.select("canonical")).distinct()
+    return names.join(renames, "label", "left_anti").select("label")
 
-def label_training_pairs(listing: DataFrame) -> DataFrame:
-    """(label, canonical) pairs: recorded renames old -> new, and every canonical to itself."""
-    rules = rename_rules(listing).where(F.col("new_column_name").isNotNull()
-                                        & F.col("old_column_name").isNotNull()).select(
-        F.col("old_column_name").alias("label"),
-        strip_qualifiers("new_column_name").alias("canonical"))
-    names = canonical_names(listing)
-    itself = names.select(F.col("canonical").alias("label"), "canonical")
-    return rules.unionByName(itself).distinct()
-
-
-def fit_label_model(pairs: DataFrame):
-    """Naive Bayes over character trigrams of qualifier-stripped labels."""
-    stages = _trigram_stages("_text") + [
-        StringIndexer(inputCol="canonical", outputCol="_label"),
-        NaiveBayes(featuresCol="_features", labelCol="_label", modelType="multinomial",
-                   smoothing=0.5, predictionCol="_prediction", probabilityCol="_probability"),
-    ]
-    return Pipeline(stages=stages).fit(pairs.withColumn("_text", _label_text("label")))
 
+def most_similar_examples(labels: DataFrame, examples: DataFrame) -> DataFrame:
+    """Per label the canonical name of the example that shares most of its character trigrams.
 
-def predict_labels(model, labels: DataFrame) -> DataFrame:
-    names = model.stages[-2].labels
-    scored = model.transform(labels.withColumn("_text", _label_text("label"))
-                             .withColumn("canonical", F.lit(names[0])))
-    decode = IndexToString(inputCol="_prediction", outputCol="predicted", labels=names)
-    return decode.transform(scored).withColumn(
-        "probability", F.array_max(vector_to_array("_probability")))
+    Both tables hold distinct labels, whose number follows the feeds' columns and not their rows.
+    """
+    text = _label_text("label")
+    grams = F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1))),
+                                         lambda i: F.substring(text, i, F.lit(3))))
+    own = labels.select("label", F.size(grams).alias("n"), F.explode(grams).alias("gram"))
+    known = examples.select(F.col("label").alias("example"), "canonical", F.size(grams).alias("m"),
+                            F.explode(grams).alias("gram"))
+    shared = own.join(known, "gram").groupBy("label", "n", "example", "canonical", "m").agg(
+        F.count(F.lit(1)).alias("shared"))
+    scored = shared.select("label", F.col("canonical").alias("similar"),
+                           (2 * F.col("shared") / (F.col("n") + F.col("m"))).alias("similarity"))
+    return first_per_group(scored, ["label"], [desc("similarity"), asc("similar")])
 
 
 def column_label_matching(listing: DataFrame) -> DataFrame:
     """Canonical column name for every header label seen in the lake's CSV files.
 
-    A label that is itself a canonical name keeps it (``exact``); a label with one recorded
-    rename takes it (``rule``); any other label gets the model's prediction (``model``).
+    A label with recorded renames takes the most frequent one (``rule``), also when a newest file
+    still has the label. Another label of a newest file, or one that renames lead to, keeps its name
+    (``exact``). Any other label gets the name of the most similar known label (``similar``, with
+    the similarity), or none when nothing resembles it (``none``).
     """
-    pairs = label_training_pairs(listing)
-    headers = lake_files(listing).where(F.col("first_line").isNotNull())
-    labels = headers.select(F.explode(csv_header_fields("first_line")).alias("label")).distinct()
-    model = fit_label_model(pairs)
-    predicted = predict_labels(model, labels)
-    canon = canonical_names(listing).select(F.col("canonical").alias("label")) \
-        .withColumn("_is_canonical", F.lit(True))
-    ruled = pairs.where(F.col("label") != F.col("canonical")).groupBy("label").agg(
-        F.count_distinct("canonical").alias("_n"), F.max("canonical").alias("_rule"))
-    ruled = ruled.where(F.col("_n") == 1).select("label", "_rule")
-    j = predicted.join(canon, "label", "left").join(ruled, "label", "left")
-    return j.select(
-        "label",
-        F.when(F.col("_is_canonical"), F.col("label"))
-        .when(F.col("_rule").isNotNull(), F.col("_rule"))
-        .otherwise(F.col("predicted")).alias("canonical_name"),
-        F.when(F.col("_is_canonical"), F.lit("exact"))
-        .when(F.col("_rule").isNotNull(), F.lit("rule"))
-        .otherwise(F.lit("model")).alias("method"),
-        F.when(F.col("_is_canonical").isNull() & F.col("_rule").isNull(), F.col("probability"))
-        .alias("probability"))
+    renames = recorded_renames(listing)
+    names = canonical_names(listing, renames)
+    labels = lake_files(listing).select(
+        F.explode(csv_header_fields("first_line")).alias("label")).distinct()
+    known = renames.withColumn("method", F.lit("rule")).union(
+        names.select("label", "label", F.lit("exact")))
+    found = labels.join(known, "label", "left")
+    similar = most_similar_examples(found.where("method is null").select("label"),
+                                    known.select("label", "canonical"))
+    return found.join(similar, "label", "left").select(
+        "label", F.coalesce("canonical", "similar").alias("canonical_name"),
+        F.coalesce("method", F.when(F.col("similar").isNotNull(), "similar"), F.lit("none"))
+        .alias("method"), "similarity")
 
 
 def column_label_matching_job(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ from cliniflow.functions.slides import (SLIDE_EXTENSIONS, SLIDE_SHARE_ROOT, TOX_
                                         viewer_url)
 from cliniflow.operators.joins import anti_join_null_safe
 from cliniflow.operators.latest import asc, desc, first_per_group
-from cliniflow.session import work_dir
+from cliniflow.session import stored, work_dir
 from cliniflow.sources.snapshot import VersionedTable
 from cliniflow.sources.tables import INVENTORY_TEXT_COLUMNS, SCHEMAS, read_table, table_path
 
@@ -195,10 +195,10 @@ def run_slide_inventory(slides: DataFrame, listing: DataFrame, state: VersionedT
         prior = initial_prior
     else:
         prior = slides.sparkSession.createDataFrame([], INVENTORY_SCHEMA)
-    batch = batch_rows(slides, prior, listing)
+    batch = stored(batch_rows(slides, prior, listing), "slide_inventory")
     if batch.isEmpty():
         return None
-    merged = merge_inventory(prior, batch)
+    merged = stored(merge_inventory(prior, batch), "slide_inventory")
     if committed and merged.where(F.col("_from_batch")).isEmpty():
         return None
     return state.commit(merged.select(*INVENTORY_COLUMNS))
@@ -293,26 +293,28 @@ def slide_derived_fields_job(spark: SparkSession, root: str) -> DataFrame:
     return slide_derived_fields(read_table(spark, root, "scanned_slides"))
 
 
-def slide_inventory_job(spark: SparkSession, root: str) -> DataFrame:
-    slides, listing, prior = _inputs(spark, root)
-    return slide_inventory(slides, listing, prior)
-
-
-def slide_inventory_restart_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run the inventory into a fresh state table, then rerun it over its own committed output.
-
-    The second run reads the version the first one committed (as a restarted job would) and
-    finds nothing new, so the committed state is returned unchanged.
-    """
+def _run_inventory(spark: SparkSession, root: str, runs: int) -> DataFrame:
+    """Run the inventory so many times over a new state table and return the committed state."""
     slides, listing, prior = _inputs(spark, root)
+    prior = stored(prior, "slide_inventory")
     state = VersionedTable(spark, work_dir(spark, "slide_inventory"))
-    run_slide_inventory(slides, listing, state, initial_prior=prior)
-    run_slide_inventory(slides, listing, state, initial_prior=prior)
+    for _ in range(runs):
+        run_slide_inventory(slides, listing, state, initial_prior=prior)
     if state.current_version() is None:
         return merge_inventory(prior, prior.limit(0)).select(*INVENTORY_COLUMNS)
     return state.read(INVENTORY_SCHEMA)
 
 
+def slide_inventory_job(spark: SparkSession, root: str) -> DataFrame:
+    """Add the new scans to the published inventory, commit the new state and return it."""
+    return _run_inventory(spark, root, 1)
+
+
+def slide_inventory_restart_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the inventory, then rerun it over its own committed output, which changes nothing."""
+    return _run_inventory(spark, root, 2)
+
+
 def inventory_delta_report_job(spark: SparkSession, root: str) -> DataFrame:
     slides, listing, prior = _inputs(spark, root)
     return inventory_delta_report(slides, listing, prior)

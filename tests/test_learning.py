@@ -60,12 +60,15 @@ def _listing(spark, files):
 def test_column_label_matching_on_made_up_lake(spark):
     # A made-up lake: two header lines and one rule file, invented for this test.
     rules = json.dumps([{"oldColumnName": "Samples.Specimen Type", "newColumnName": "Specimen Type"},
-                        {"oldColumnName": "Pt ID", "newColumnName": "Patient ID"}])
+                        {"oldColumnName": "Pt ID", "newColumnName": "Patient ID"},
+                        {"oldColumnName": "Smp", "newColumnName": "Comments"},
+                        {"oldColumnName": "Smp", "newColumnName": "Sample ID"},
+                        {"oldColumnName": "Smp", "newColumnName": "Samples.Sample ID"}])
     root = "/lake/_data_/XY1_H_Inv_B1"
     listing = _listing(spark, [
-        (f"{root}/feed_20200101.csv", "Pt ID,Samples.Specimen Type,Visit Code,Specimen  Typ",
+        (f"{root}/feed_20200101.csv", "Pt ID,Samples.Specimen Type,Visit Code,Specimen  Typ,#",
          None),
-        (f"{root}/feed_20210101.csv", "Patient ID,Specimen Type,Visit Code", None),
+        (f"{root}/feed_20210101.csv", "Patient ID,Specimen Type,Visit Code,Smp", None),
         (f"{root}/rules_20210101.json", None, rules),
     ])
     got = {r["label"]: (r["canonical_name"], r["method"])
@@ -73,4 +76,7 @@ def test_column_label_matching_on_made_up_lake(spark):
     assert got["Patient ID"] == ("Patient ID", "exact")
     assert got["Pt ID"] == ("Patient ID", "rule")
     assert got["Samples.Specimen Type"] == ("Specimen Type", "rule")
-    assert got["Specimen  Typ"] == ("Specimen Type", "model")
+    assert got["Specimen  Typ"] == ("Specimen Type", "similar")
+    # The newest file still has this label, and two of its three recorded renames agree.
+    assert got["Smp"] == ("Sample ID", "rule")
+    assert got["#"] == (None, "none")
