@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +37,11 @@ _RAW = set("title script style textarea noscript iframe".split())
 INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small
 span strike strong sub sup time tt u var wbr img""".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
-           "td": {"td", "th"}, "th": {"td", "th"}}
-_SCOPES = set("ul ol dl table body html article section div aside main nav header footer form".split())
+           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "optgroup": {"option"}}
+#: Elements that an element opened inside them never closes; for rows and cells, only the second.
+_SCOPES = UNSEEN | set("""ul ol dl table body html article section div aside main nav header footer
+form""".split())
+_TABLE_SCOPES = UNSEEN | {"table"}
 
 #: Words in attributes, by the part of a page that they usually name.
 PARTS = {
@@ -77,12 +81,19 @@ class Page:
 
     def _read(self, source: str) -> None:
         stack, unseen, at = [0], 0, 0
+        # Where in the stack each tag is open, and where the scopes are.
+        places: defaultdict[str, list[int]] = defaultdict(list)
+        scopes, table_scopes = [0], [0]
 
         def close(k: int) -> None:
             nonlocal unseen
             for i in stack[k:]:
                 unseen -= self.tags[i] in UNSEEN
+                places[self.tags[i]].pop()
             del stack[k:]
+            for own in (scopes, table_scopes):
+                while own[-1] >= k:
+                    own.pop()
 
         while True:
             found = _TOKEN.search(source, at)
@@ -102,27 +113,30 @@ class Page:
             if tag not in INLINE:
                 self.pieces.append((-1, " "))
             if found[1]:
-                for k in range(len(stack) - 1, max(0, len(stack) - 200), -1):
-                    if self.tags[stack[k]] == tag:
-                        close(k)
-                        break
+                if places[tag]:
+                    close(places[tag][-1])
                 continue
             if tag in VOID or tag == "html":
                 continue
             if tag not in INLINE:
-                closed = _CLOSES.get(tag, set()) | {"p"}
-                for k in range(len(stack) - 1, max(0, len(stack) - 50), -1):
-                    if self.tags[stack[k]] in closed:
-                        close(k)
-                        break
-                    if self.tags[stack[k]] in _SCOPES and tag not in ("td", "th", "tr"):
-                        break
-            if tag in _RAW:
-                end = re.compile(f"</{tag}", re.I).search(source, at)
-                at = end.start() if end else len(source)
+                scope = (table_scopes if tag in ("td", "th", "tr") else scopes)[-1]
+                ended = [places[t][-1] for t in _CLOSES.get(tag, set()) | {"p"}
+                         if places[t] and places[t][-1] >= scope]
+                if ended:
+                    close(min(ended))
             self.parent.append(stack[-1])
             self.tags.append(tag)
             self.attributes.append(found[3])
+            # Only drawings and formulas have elements that end in their own tag.
+            if found[3].endswith("/") and (tag in ("svg", "math") or places["svg"] or places["math"]):
+                continue
+            if tag in _RAW:
+                end = re.compile(f"</{tag}", re.I).search(source, at)
+                at = end.start() if end else len(source)
+            for own, tags in ((scopes, _SCOPES), (table_scopes, _TABLE_SCOPES)):
+                if tag in tags:
+                    own.append(len(stack))
+            places[tag].append(len(stack))
             stack.append(len(self.tags) - 1)
             unseen += tag in UNSEEN
 

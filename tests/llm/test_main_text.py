@@ -53,6 +53,32 @@ def test_odd_pages(spark, model):
     assert extract_main_text(table.limit(0), model).count() == 0
 
 
+@pytest.mark.parametrize("unseen", [
+    "<select>" + "<option>Country" * 300 + "</select>",
+    "<select>" + "<optgroup label=x><option>Country" * 300 + "</select>",
+    "<svg><g>" + '<path d="M0 0"/>' * 300 + "<text>label</text></g></svg>",
+    "<svg><g>" + '<path d="M0 0">' * 300 + "</g></svg>", '<svg class="icon"/>', "<svg><style/></svg>",
+    "<math>" + "<mspace/>" * 300 + "</math>"])
+def test_text_after_lists_and_drawings_stays(unseen):
+    page = Page(f"<div><p>before {unseen} after</p></div>end")
+    assert page.text(np.ones(len(page.tags), bool)) == "before after end"
+    assert [page.tags[i] for i, t in page.pieces if i >= 0 and t.strip()] == ["p", "div", "html"]
+
+
+@pytest.mark.parametrize("inner", ["<b>", "<x-part>", "<b><i>"])
+def test_an_end_tag_closes_its_element_at_any_depth(inner):
+    page = Page(f"<article>{inner * 300}text</article><footer>foot</footer>")
+    assert page.parent[page.tags.index("footer")] == 0
+
+
+def test_open_cells_and_items_end_with_the_next():
+    page = Page("<table>" + "<tr><td>a<td><table><tr><td>b</table>c" * 100 + "</table><ul>"
+                + "<li><p>d" * 100 + "</ul>")
+    above = {(tag, page.tags[page.parent[i]]) for i, tag in enumerate(page.tags) if i}
+    assert above == {("table", "html"), ("tr", "table"), ("td", "tr"), ("table", "td"),
+                     ("ul", "html"), ("li", "ul"), ("p", "li")}
+
+
 def test_choices_never_contradict_each_other():
     r = np.random.default_rng(1)
     page = Page("<div><p>a<b>b</b></p><div><p>c</p><p>d<i>e</i></p></div></div>" * 9)
