@@ -109,11 +109,11 @@ def _context_mark(k: int) -> Column:
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """Places where a term gives away an identifier next to it.
 
-    ``docs`` has a unique ``doc_id`` and ``text``. Of a term and an identifier, the co-occurrences in
-    different contexts are counted, so exact and near copies of one passage count once. The share of the
-    identifier's information that the term holds is 1 - log(n(t) / n(t, i)) / log(N / n(i)), with N
-    documents in all, n(t) and n(i) of them holding the term and the identifier. Returns ``doc_id``
-    and ``terms``, spans of kind ``term`` (to be generalised) or ``name`` (to be removed).
+    ``docs`` has a unique ``doc_id`` and ``text``. A term and an identifier must meet in different
+    contexts, of which exact and near copies of one passage are one. The share of the identifier's
+    information that the term holds is 1 - log(n(t) / n(t, i)) / log(N / n(i)), with N documents in
+    all, n(t), n(i) and n(t, i) of them holding the term, the identifier and both together. Returns
+    ``doc_id`` and ``terms``, spans of kind ``term`` (to be generalised) or ``name`` (to be removed).
     """
     text = F.coalesce("text", F.lit(""))
     held = docs.select("doc_id", text.alias("text"), identifiers(F.col("text")).alias("ids")).where(
@@ -137,7 +137,8 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
         (F.col("at") + F.col("term.end")).alias("end")), "personal_data")
 
     marks = [F.count_distinct(f"context_{k}") for k in range(CONTEXT_MARKS)]
-    together = near.groupBy("term", "identifier").agg(F.least(*marks).alias("both")).where("both > 1")
+    together = near.groupBy("term", "identifier").agg(
+        F.least(*marks).alias("contexts"), F.count_distinct("doc_id").alias("both")).where("contexts > 1")
     of_identifier = near.groupBy("identifier").agg(F.count_distinct("doc_id").alias("n_identifier"))
     terms = (docs.select(F.explode(F.array_distinct(F.transform(
         F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower))).alias("term"))

@@ -71,5 +71,14 @@ def test_copies_of_a_passage_disclose_nothing(spark):
     assert all(not r["terms"] for r in personal_data(docs).collect())
 
 
+def test_copies_of_one_context_do_not_hide_a_name(spark):
+    rows = ["Write to Zebediah at zeb@example.org for more."] * 8 + [
+        "Today Zebediah uses zeb@example.org again."] + ["x"] * 991
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r["doc_id"]: r["terms"] for r in personal_data(docs).collect() if r["terms"]}
+    assert {i: [(rows[i][s["start"]:s["end"]], s["kind"]) for s in terms]
+            for i, terms in found.items()} == {i: [("Zebediah", "name")] for i in range(9)}
+
+
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
