@@ -25,6 +25,8 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 #: Names and codes: words that start with a capital letter or digit.
 TERM = r"(?<![\p{L}\p{N}])[\p{Lu}0-9][\p{L}\p{N}]{2,}+"
+#: All words that could be a term in another case.
+WORD = r"[\p{L}\p{N}]{3,}+"
 #: Characters on either side of an identifier in which a term counts as occurring with it.
 CONTEXT = 60
 #: Contexts count as different when all of so many hash marks of their words differ.
@@ -32,6 +34,9 @@ CONTEXT_MARKS = 3
 #: A term discloses an identifier when it gives away this share of the identifier's information,
 #: seen in at least two different contexts. From the second share on it is removed.
 DISCLOSING, IDENTIFYING = 0.8, 0.95
+#: Seen in one context, a term must reach the second share, and at most one document in so many may
+#: hold its word in any case. Ordinary words are more frequent, and few documents can't tell.
+RARE = 10_000
 
 SPANS = "array<struct<start:bigint,end:bigint,kind:string>>"
 
@@ -110,7 +115,8 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     """Places where a term gives away an identifier next to it.
 
     ``docs`` has a unique ``doc_id`` and ``text``. A term and an identifier must meet in different
-    contexts, of which exact and near copies of one passage are one. The share of the identifier's
+    contexts, of which exact and near copies of one passage are one, or the term must be a rare word
+    in the whole corpus (see ``RARE``). The share of the identifier's
     information that the term holds is 1 - log(n(t) / n(t, i)) / log(N / n(i)), with N documents in
     all, n(t), n(i) and n(t, i) of them holding the term, the identifier and both together. Returns
     ``doc_id`` and ``terms``, spans of kind ``term`` (to be generalised) or ``name`` (to be removed).
@@ -124,32 +130,52 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
         F.explode(F.array(
             F.struct(F.greatest(F.col("id.start") - CONTEXT, F.lit(0)).alias("at"),
                      F.substring("text", F.greatest(F.col("id.start") - CONTEXT, F.lit(0)) + 1,
-                                 F.least(F.col("id.start"), F.lit(CONTEXT))).alias("text")),
+                                 F.least(F.col("id.start"), F.lit(CONTEXT))).alias("text"),
+                     F.when(F.col("id.start") > CONTEXT, F.substring(
+                         "text", F.col("id.start") - CONTEXT, F.lit(1))).otherwise("").alias("before"),
+                     F.lit("").alias("after")),
             F.struct(F.col("id.end").alias("at"),
-                     F.substring("text", F.col("id.end") + 1, F.lit(CONTEXT)).alias("text"))))
+                     F.substring("text", F.col("id.end") + 1, F.lit(CONTEXT)).alias("text"),
+                     F.lit("").alias("before"),
+                     F.substring("text", F.col("id.end") + CONTEXT + 1, F.lit(1)).alias("after"))))
         .alias("side"))
+    # A word that the context cuts off is not a term.
+    whole = F.filter(_matches(F.col("side.text"), TERM), lambda t: ~(
+        ((t["start"] == 0) & F.col("side.before").rlike(r"[\p{L}\p{N}]"))
+        | ((t["end"] == F.length("side.text")) & F.col("side.after").rlike(r"[\p{L}\p{N}]"))))
     near = stored(near.select(
         "doc_id", "identifier", F.split("side.text", r"\s+").alias("words"),
-        F.col("side.at").alias("at"),
-        F.explode(_matches(F.col("side.text"), TERM)).alias("term")).select(
+        F.col("side.at").alias("at"), F.explode(whole).alias("term")).select(
         "doc_id", "identifier", *[_context_mark(k) for k in range(CONTEXT_MARKS)], F.lower("term.value").alias("term"),
         (F.col("at") + F.col("term.start")).alias("start"),
         (F.col("at") + F.col("term.end")).alias("end")), "personal_data")
 
     marks = [F.count_distinct(f"context_{k}") for k in range(CONTEXT_MARKS)]
-    together = near.groupBy("term", "identifier").agg(
-        F.least(*marks).alias("contexts"), F.count_distinct("doc_id").alias("both")).where("contexts > 1")
+    together = stored(near.groupBy("term", "identifier").agg(
+        F.least(*marks).alias("contexts"), F.count_distinct("doc_id").alias("both")), "personal_data")
     of_identifier = near.groupBy("identifier").agg(F.count_distinct("doc_id").alias("n_identifier"))
-    terms = (docs.select(F.explode(F.array_distinct(F.transform(
-        F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower))).alias("term"))
-        .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
     total = docs.count()
+
+    def holding(words: Column) -> DataFrame:
+        return (docs.select(F.explode(F.array_distinct(words)).alias("term"))
+                .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+
+    terms = holding(F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower))
+    rare = holding(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).where(
+        F.col("n_term") * RARE <= total)
+    # Words too frequent next to identifiers alone; few, as each takes a share of all documents.
+    frequent = near.groupBy("term").agg(F.count_distinct("doc_id").alias("n")).where(
+        F.col("n") * RARE > total).select("term")
+    judged = (together.where("contexts > 1").join(terms, "term").withColumn("least", F.lit(DISCLOSING))
+              .unionByName(together.where("contexts = 1")
+                           .join(F.broadcast(frequent), "term", "left_anti").join(rare, "term")
+                           .withColumn("least", F.lit(IDENTIFYING))))
     share = 1 - (F.log(F.greatest("n_term", "both") / F.col("both"))
                  / F.log(F.lit(total) / F.col("n_identifier")))
-    disclosing = stored(together.join(of_identifier, "identifier").join(terms, "term")
+    disclosing = stored(judged.join(of_identifier, "identifier")
                         .where(F.col("n_identifier") < total)
-                        .select("term", "identifier", share.alias("share"))
-                        .where(F.col("share") >= DISCLOSING), "personal_data")
+                        .select("term", "identifier", "least", share.alias("share"))
+                        .where("share >= least").drop("least"), "personal_data")
     kind = F.when(F.max("share") >= IDENTIFYING, F.lit("name")).otherwise(F.lit("term"))
     return (near.join(disclosing, ["term", "identifier"]).groupBy("doc_id", "start", "end")
             .agg(kind.alias("kind")).groupBy("doc_id")

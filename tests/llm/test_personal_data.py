@@ -80,5 +80,16 @@ def test_copies_of_one_context_do_not_hide_a_name(spark):
             for i, terms in found.items()} == {i: [("Zebediah", "name")] for i in range(9)}
 
 
+def test_a_rare_name_seen_once_goes(spark):
+    rows = ["Yesterday Zebediah wrote from zeb@example.org and " + "so " * 16 + "a Quillfeather",
+            "it was yesterday", "a Quill"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").union(
+        spark.range(3, 10_000).selectExpr("id", "'some words'"))
+    found = {r["doc_id"]: r["terms"] for r in personal_data(docs).where("size(terms) > 0").collect()}
+    # Yesterday is an ordinary word, and the context ends within the last name.
+    assert {i: [rows[i][s["start"]:s["end"]] for s in terms] for i, terms in found.items()} == {
+        0: ["Zebediah"]}
+
+
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
