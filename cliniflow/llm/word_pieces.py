@@ -20,11 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cliniflow.llm.words import text_slices
+
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Longer words are encoded each time; up to this many shorter ones are remembered per task.
-REMEMBERED_LENGTH = 64
-REMEMBERED_WORDS = 600_000
+#: Words of up to this many characters are encoded together, and a task remembers about this many.
+SHORT = 64
+REMEMBERED_WORDS = 400_000
+#: Cost of a pair that can't be merged.
+NEVER = np.int64(1 << 30)
 
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
 
@@ -35,38 +39,38 @@ def _processor(model: str):
     return sentencepiece.SentencePieceProcessor(model_file=model)
 
 
-class _SymbolIds(dict):
-    """Symbol to its id; characters that the vocabulary lacks become the ids of their UTF-8 bytes."""
-
-    def __init__(self, pieces: dict[str, int], byte_ids: list[int]):
-        super().__init__({name: array("i", [i]).tobytes() for name, i in pieces.items()}, **{"": b""})
-        self.byte_ids = byte_ids
-
-    def __missing__(self, symbol: str) -> bytes:
-        return array("i", [self.byte_ids[b] for b in symbol.encode("utf-8", "surrogatepass")]).tobytes()
-
-
 class PieceEncoder(dict):
     """Word to the ids of its pieces, for vocabularies whose pieces hold spaces at the start only.
 
     A word is a run of spaces and what follows up to the next space. No piece spans two words, so
-    they can be encoded one by one.
+    they can be encoded one by one. Characters that the vocabulary lacks become their UTF-8 bytes.
     """
 
     def __init__(self, model: str):
         self.library = library = _processor(model)
         names = library.id_to_piece(list(range(library.get_piece_size())))
-        pieces = {name: i for i, name in enumerate(names)
-                  if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))}
-        if any(SPACE in name.lstrip(SPACE) for name in pieces) or any(map(library.is_unused, range(len(names)))):
-            raise ValueError(f"{model} has pieces that span words or may not be used")
-        # Merges by cost: the best score is the lowest cost.
-        self.cost = {name: -library.get_score(i) for name, i in pieces.items()}
-        self.ids = _SymbolIds(pieces, [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
-        self.new: list[tuple[str, bytes]] = []
+        self.ids = {name: i for i, name in enumerate(names)
+                    if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))}
+        if (any(SPACE in name.lstrip(SPACE) or not set(name) <= self.ids.keys() for name in self.ids)
+                or any(map(library.is_unused, range(len(names))))):
+            raise ValueError(f"{model} has pieces that span words, lack a character or may not be used")
+        self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        # A merge's cost is the place of its piece in the order of scores, the best first.
+        ranked = sorted(self.ids, key=lambda name: (-library.get_score(self.ids[name]), self.ids[name]))
+        self.cost = {name: rank for rank, name in enumerate(ranked)}
+        # The same merges as arrays: (left, right) of every way to cut a piece in two, and its cost.
+        merges = sorted((self.ids[name[:k]] << 32 | self.ids[name[k:]], rank) for name, rank in self.cost.items()
+                        for k in range(1, len(name)) if name[:k] in self.ids and name[k:] in self.ids)
+        self.pairs, self.pair_costs = map(np.array, zip(*merges))
+        self.ranked_ids = np.array([self.ids[name] for name in ranked])
+        self.characters = np.full(0x110000, -1, np.int64)
+        self.characters[:128] = self.bytes[:128]
+        for name, i in self.ids.items():
+            if len(name) == 1:
+                self.characters[ord(name)] = i
 
     def merged(self, word: str) -> bytes:
-        """Ids of one word as 32-bit integers."""
+        """Ids of one word of any length as 32-bit integers."""
         cost, end = self.cost, len(word)
         symbols = list(word)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
@@ -87,32 +91,79 @@ class PieceEncoder(dict):
             k = before[i]
             if k >= 0 and (longer := symbols[k] + pair) in cost:
                 heappush(agenda, (cost[longer], k, longer))
-        return b"".join(map(self.ids.__getitem__, symbols))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.merged(word)
-        self.new.append((word, ids))
-        if len(word) <= REMEMBERED_LENGTH:
-            self[word] = ids
+        ids = array("i")
+        for symbol in filter(None, symbols):
+            ids.extend([self.ids[symbol]] if symbol in self.ids
+                       else [self.bytes[b] for b in symbol.encode("utf-8", "surrogatepass")])
+        return ids.tobytes()
+
+    def _costs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Cost of merging each pair of symbols, or NEVER."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.pair_costs[at], NEVER)
+
+    def merged_together(self, words: list[str]) -> list[bytes]:
+        """Ids of many short words: one agenda for all, from which each step takes every word's best pair."""
+        text = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
+        symbols = self.characters[text]
+        unknown = np.zeros(len(words), bool)
+        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        unknown[word[symbols < 0]] = True
+        agenda = np.full(len(symbols), NEVER)
+        same = np.flatnonzero(word[1:] == word[:-1])
+        agenda[same] = self._costs(symbols[same], symbols[same + 1])
+        done = [(word[:0], symbols[:0])]
+        while len(word):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            best = np.minimum.reduceat(agenda << 32 | np.arange(len(agenda)), starts)
+            at, cost = best & 0xFFFFFFFF, best >> 32
+            going = cost < NEVER
+            at, cost = at[going], cost[going]
+            symbols[at] = self.ranked_ids[cost]
+            # The merged pair's right half goes, and so do words without a pair left.
+            stays = np.repeat(going, np.diff(starts, append=len(word)))
+            done.append((word[~stays], symbols[~stays]))
+            stays[at + 1] = False
+            at = (np.cumsum(stays) - 1)[at]
+            word, symbols, agenda = word[stays], symbols[stays], agenda[stays]
+            # Only the pairs on both sides of a merge are new.
+            agenda[at] = NEVER
+            for pair in (at, at - 1):
+                pair = pair[(pair >= 0) & (pair + 1 < len(word))]
+                pair = pair[word[pair] == word[pair + 1]]
+                agenda[pair] = self._costs(symbols[pair], symbols[pair + 1])
+        word, symbols = (np.concatenate(part) for part in zip(*done))
+        order = np.argsort(word, kind="stable")
+        ends = np.cumsum(np.bincount(word, minlength=len(words))) * 4
+        ids = symbols[order].astype("<i4").tobytes()
+        return [self.merged(w) if odd else ids[start:end]
+                for w, odd, start, end in zip(words, unknown, [0, *ends], ends)]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of whole texts as 32-bit integers; every text that isn't empty begins with a space."""
+        split = [_WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        new = list(set().union(*split).difference(self))
+        short = [word for word in new if len(word) <= SHORT]
+        long = [word for word in new if len(word) > SHORT]
+        self.update(zip(short, self.merged_together(short)))
+        self.update(zip(long, map(self.merged, long)))
+        self.check(new)
+        ids = [b"".join(map(self.__getitem__, words)) for words in split]
+        for word in long:
+            del self[word]
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as 32-bit integers; every text that isn't empty begins with a space."""
-        return b"".join([self[word] for word in _WORDS.findall(SPACE + text.replace(" ", SPACE))]) if text else b""
-
-    def check(self) -> None:
-        """Compare the words that are new since the last check with the library's ids."""
+    def check(self, words: list[str]) -> None:
+        """Compare the ids of ``words`` with those of the library."""
         # Words in a row are a text whose first space the library adds. Spaces alone would run into
-        # the next word, so they are texts of their own.
-        texts = [[(w, ids) for w, ids in self.new if w[-1] != SPACE]]
-        texts += [[(w, ids)] for w, ids in self.new if w[-1] == SPACE != w]
-        for text in filter(None, texts):
-            expected = self.library.encode("".join([w for w, _ in text])[1:])
-            if array("i", expected).tobytes() != b"".join([ids for _, ids in text]):
+        # the next word, so they are texts of their own; the library leaves an empty text empty.
+        texts = [[w for w in words if w[-1] != SPACE], *([w] for w in words if w[-1] == SPACE != w)]
+        for text, expected in zip(texts, self.library.encode(["".join(text)[1:] for text in texts], num_threads=1)):
+            if array("i", expected).tobytes() != b"".join(map(self.__getitem__, text)):
                 raise ValueError("the sentencepiece library encodes a word of this batch differently")
-        self.new = []
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
 
 
 def with_piece_ids(docs: DataFrame, model: str, column: str = "piece_ids") -> DataFrame:
@@ -121,20 +172,19 @@ def with_piece_ids(docs: DataFrame, model: str, column: str = "piece_ids") -> Da
     ``model`` is the path of a sentencepiece model that merges pairs, has byte pieces and leaves
     texts as they are. No begin or end ids are added. A null or empty text has no ids.
     """
-    schema = docs.select([c for c in docs.columns if c != column]).withColumn(
-        column, F.lit(None).cast("array<int>")).schema
+    kept = [c for c in docs.columns if c != column]
+    schema = docs.select(kept).withColumn(column, F.lit(None).cast("array<int>")).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
         for batch in batches:
-            ids = [encoder.encode(text) for text in batch["text"].to_pylist()]
-            encoder.check()
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            kept = [name for name in batch.schema.names if name != column]
-            yield pa.RecordBatch.from_arrays(
-                [batch[name] for name in kept] + [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
-                names=kept + [column])
+            texts = batch["text"].to_pylist()
+            for start, end in text_slices(texts):
+                ids = encoder.encode(texts[start:end])
+                ends = pa.array(np.cumsum([0, *map(len, ids)]) // 4, pa.int32())
+                ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch[name].slice(start, end - start) for name in kept] + [ids], names=kept + [column])
 
     return docs.mapInArrow(encode, schema)
 
@@ -171,7 +221,7 @@ def with_piece_texts(encoded: DataFrame, model: str, column: str = "piece_ids",
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = PieceDecoder(model)
         for batch in batches:
-            texts = [None if ids is None else decoder.decode(ids) for ids in batch[column].to_pylist()]
+            texts = [decoder.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in batch[column]]
             yield pa.RecordBatch.from_arrays([batch[c] for c in kept] + [pa.array(texts, pa.string())],
                                              names=kept + [text])
 

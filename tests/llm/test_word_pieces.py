@@ -23,10 +23,10 @@ def model():
 
 def test_ids_equal_the_library(model):
     encoder, draw = PieceEncoder(model), random.Random(5)
-    for _ in range(5_000):
-        text = "".join(draw.choices(PARTS, k=draw.choice([0, 1, 2, 6, 30])))
-        assert list(array("i", encoder.encode(text))) == encoder.library.encode(text), text
-    encoder.check()
+    texts = ["".join(draw.choices(PARTS, k=draw.choice([0, 1, 2, 6, 30]))) for _ in range(5_000)]
+    for start in range(0, 5_000, 100):
+        part = texts[start:start + 100]
+        assert [list(array("i", ids)) for ids in encoder.encode(part)] == encoder.library.encode(part)
 
 
 def test_any_ids_decode_as_in_the_library(model):
@@ -40,10 +40,10 @@ def test_any_ids_decode_as_in_the_library(model):
 
 def test_a_wrong_id_stops_the_batch(model):
     encoder = PieceEncoder(model)
-    encoder.encode("some words")
-    encoder.new[0] = encoder.new[0][0], array("i", [7]).tobytes()
+    encoder.encode(["some words"])
+    encoder["▁some"] = array("i", [7]).tobytes()
     with pytest.raises(ValueError, match="differently"):
-        encoder.check()
+        encoder.check(["▁some"])
 
 
 def test_round_trip_of_a_table(spark, model):
