@@ -30,7 +30,7 @@ REMEMBERED_WORDS = 400_000
 #: Cost of a pair that can't be merged.
 NEVER = np.int64(1 << 30)
 
-_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
+_WORDS = re.compile(" +[^ ]*")
 
 
 def _processor(model: str):
@@ -68,10 +68,11 @@ class PieceEncoder(dict):
         for name, i in self.ids.items():
             if len(name) == 1:
                 self.characters[ord(name)] = i
+        self.characters[ord(" ")] = self.ids[SPACE]
 
     def merged(self, word: str) -> bytes:
         """Ids of one word of any length as 32-bit integers."""
-        cost, end = self.cost, len(word)
+        word, cost, end = word.replace(" ", SPACE), self.cost, len(word)
         symbols = list(word)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         agenda = [(cost[pair], i, pair) for i in range(end - 1) if (pair := word[i:i + 2]) in cost]
@@ -142,7 +143,7 @@ class PieceEncoder(dict):
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts as 32-bit integers; every text that isn't empty begins with a space."""
-        split = [_WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        split = [_WORDS.findall(" " + text.replace(SPACE, " ")) if text else [] for text in texts]
         new = list(set().union(*split).difference(self))
         short = [word for word in new if len(word) <= SHORT]
         long = [word for word in new if len(word) > SHORT]
@@ -158,9 +159,11 @@ class PieceEncoder(dict):
 
     def check(self, words: list[str]) -> None:
         """Compare the ids of ``words`` with those of the library."""
-        # Words in a row are a text whose first space the library adds. Spaces alone would run into
-        # the next word, so they are texts of their own; the library leaves an empty text empty.
-        texts = [[w for w in words if w[-1] != SPACE], *([w] for w in words if w[-1] == SPACE != w)]
+        # Some words in a row are a text whose first space the library adds. Spaces alone would run
+        # into the next word, so they are texts of their own; the library leaves an empty text empty.
+        plain = [word for word in words if word[-1] != " "]
+        texts = [plain[i:i + 100] for i in range(0, len(plain), 100)]
+        texts += [[word] for word in words if word[-1] == " " != word]
         for text, expected in zip(texts, self.library.encode(["".join(text)[1:] for text in texts], num_threads=1)):
             if array("i", expected).tobytes() != b"".join(map(self.__getitem__, text)):
                 raise ValueError("the sentencepiece library encodes a word of this batch differently")
@@ -196,21 +199,24 @@ class PieceDecoder:
         library = _processor(model)
         ids = range(library.get_piece_size())
         self.control = {i for i in ids if library.is_control(i)}
-        self.texts = [" \u2047 ".encode() if library.is_unknown(i)
+        self.texts = [None if i in self.control else " \u2047 ".encode() if library.is_unknown(i)
                       else bytes([int(name[3:5], 16)]) if library.is_byte(i) else name.replace(SPACE, " ").encode()
                       for i, name in zip(ids, library.id_to_piece(list(ids)))]
-        self.words = {i for i in ids if not (library.is_unknown(i) or library.is_byte(i))
+        self.words = {i for i in ids if not (library.is_unknown(i) or library.is_byte(i) or i in self.control)
                       and self.texts[i].startswith(b" ")}
         # Every byte of a broken character gives one replacement character.
         codecs.register_error("each byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
 
     def decode(self, ids: list[int]) -> str:
         """The text, without the space that encoding puts in front."""
-        runs = [ids]
-        if not self.control.isdisjoint(ids):
+        try:
+            text = b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "each byte")
+        except TypeError:
+            # Control ids have no text, and part the bytes on their two sides.
             runs = [list(run) for control, run in groupby(ids, self.control.__contains__) if not control]
-        text = "".join([b"".join(map(self.texts.__getitem__, run)).decode("utf-8", "each byte") for run in runs])
-        return text[1:] if runs and runs[0] and runs[0][0] in self.words else text
+            text = "".join([b"".join(map(self.texts.__getitem__, run)).decode("utf-8", "each byte") for run in runs])
+            ids = runs[0] if runs else ()
+        return text[1:] if len(ids) and ids[0] in self.words else text
 
 
 def with_piece_texts(encoded: DataFrame, model: str, column: str = "piece_ids", text: str = "decoded") -> DataFrame:
@@ -221,7 +227,7 @@ def with_piece_texts(encoded: DataFrame, model: str, column: str = "piece_ids",
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = PieceDecoder(model)
         for batch in batches:
-            texts = [decoder.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in batch[column]]
+            texts = [decoder.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch[column]]
             yield pa.RecordBatch.from_arrays([batch[c] for c in kept] + [pa.array(texts, pa.string())],
                                              names=kept + [text])
 

@@ -41,9 +41,9 @@ def test_any_ids_decode_as_in_the_library(model):
 def test_a_wrong_id_stops_the_batch(model):
     encoder = PieceEncoder(model)
     encoder.encode(["some words"])
-    encoder["▁some"] = array("i", [7]).tobytes()
+    encoder[" some"] = array("i", [7]).tobytes()
     with pytest.raises(ValueError, match="differently"):
-        encoder.check(["▁some"])
+        encoder.check([" some"])
 
 
 def test_round_trip_of_a_table(spark, model):
