@@ -20,6 +20,8 @@ from cliniflow.llm.words import (ASCII_LOWER, IS_SPACE, joined, mix, span_hashes
 from cliniflow.session import stored
 
 WINDOW = 8
+#: Texts are cut into windows in slices of about this many characters, to bound a task's memory.
+SLICE_CHARS = 250_000
 #: Placeholders leave at least this many of a window's words as they are.
 MIN_LITERALS = 5
 #: Size of the bit set that tells which windows may be a question's, whatever their number.
@@ -104,7 +106,7 @@ def _window_table(texts: DataFrame, id_column: str, marked: np.ndarray | None =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
-            for i, j in text_slices(texts):
+            for i, j in text_slices(texts, SLICE_CHARS):
                 doc, at, hashes, values = _windows(texts[i:j])
                 if marked is not None:
                     bit = hashes % np.uint64(BITS)

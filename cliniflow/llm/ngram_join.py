@@ -28,6 +28,8 @@ from cliniflow.session import stored
 #: result; the counts only make prefixes rare. The table has this size whatever the input.
 FREQUENCY_CELLS = 1 << 18
 _SEGMENT = 1 << 14
+#: Texts are cut into n-grams in slices of about this many characters, to bound a task's memory.
+SLICE_CHARS = 250_000
 #: Bits of the parity sketch behind the suffix filter.
 PARITY_BITS = 512
 #: Bits of the set of document ids that a verification pass needs.
@@ -57,7 +59,7 @@ def _ngram_frequencies(docs: DataFrame, n: int) -> np.ndarray:
         total = np.zeros(FREQUENCY_CELLS, np.int64)
         for batch in batches:
             texts = batch.column(0).to_pylist()
-            for i, j in text_slices(texts):
+            for i, j in text_slices(texts, SLICE_CHARS):
                 total += np.bincount(_cells(_distinct_ngrams(texts[i:j], n)[1]),
                                      minlength=FREQUENCY_CELLS)
         parts = total.reshape(-1, _SEGMENT)
@@ -87,7 +89,7 @@ def _prefixes(docs: DataFrame, n: int, percent: int, frequencies: np.ndarray) ->
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = (c.to_pylist() for c in batch.columns)
-            for i, j in text_slices(texts):
+            for i, j in text_slices(texts, SLICE_CHARS):
                 doc, grams = _distinct_ngrams(texts[i:j], n)
                 size = np.bincount(doc, minlength=j - i)
                 first = np.cumsum(size) - size
@@ -166,7 +168,7 @@ def _within_reach(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int,
             marked = shared.value[bucket - 1, position // 8] >> (position % 8).astype(np.uint8) & 1
             batch = batch.filter(pa.array(marked.astype(bool)))
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for i, j in text_slices(texts):
+            for i, j in text_slices(texts, SLICE_CHARS):
                 doc, grams = _distinct_ngrams(texts[i:j], n)
                 size = np.bincount(doc, minlength=j - i)
                 near = grams <= np.uint64((2 ** 64 - 1) // parts)

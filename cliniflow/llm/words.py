@@ -12,7 +12,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 SLICE_CHARS = 1_000_000
-_BLOCK = 1 << 20
+# The tables of powers for a block are sent to every task, so they are small.
+_BLOCK = 1 << 14
 _U64 = np.uint64
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _BYTE_VALUES = np.random.default_rng(20_240_501).integers(1, 2**63, 256, dtype=np.uint64)
@@ -100,12 +101,13 @@ def ngram_hashes(doc: np.ndarray, words: np.ndarray, n: int) -> tuple[np.ndarray
     if not len(words):
         return doc, words
     total = np.zeros(len(words), np.uint64)
-    for j in range(n):
+    for j in range(min(n, len(words))):
         same = doc[j:] == doc[:len(doc) - j]
         factor = _U64(pow(_MULTIPLIER, 2 * j + 3, 2**64))
         total[:len(words) - j] += np.where(same, words[j:] * factor, _U64(0))
     whole = np.zeros(len(words), bool)
-    whole[:len(words) - n + 1] = doc[n - 1:] == doc[:len(doc) - n + 1]
+    if len(words) >= n:
+        whole[:len(words) - n + 1] = doc[n - 1:] == doc[:len(doc) - n + 1]
     first = np.concatenate(([True], doc[1:] != doc[:-1]))
     keep = whole | first
     return doc[keep], mix(total[keep])
