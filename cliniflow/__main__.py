@@ -36,13 +36,15 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", help="publish the result as Parquet at this new folder")
-    run.add_argument("--csv", help="publish the result as one headered CSV at this new folder")
+    run.add_argument("--csv", help="publish the result as headered CSV files at this new folder")
+    run.add_argument("--order-by", nargs="+", default=[], help="sort the CSV files by these columns")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", help="Spark master, e.g. local[*]; default: from the launcher")
     inv = sub.add_parser("inventory", help="run the incremental slide inventory once")
     inv.add_argument("--tables", required=True,
                      help="folder with scanned_slides, share_files and inventory_sheet")
     inv.add_argument("--state", required=True, help="versioned state table folder")
+    inv.add_argument("--share", help="crawl the slide share mounted here instead of reading share_files")
     inv.add_argument("--master", help="Spark master; default: from the launcher")
     args = parser.parse_args(argv)
 
@@ -52,10 +54,14 @@ def main(argv: list[str] | None = None) -> None:
         from cliniflow.sources.tables import read_table, table_path
         spark = build_session("cliniflow-inventory", master=args.master)
         sheet = slides.read_inventory_sheet(spark, table_path(args.tables, "inventory_sheet"))
+        listing, share_root = read_table(spark, args.tables, "share_files"), slides.SLIDE_SHARE_ROOT
+        if args.share:
+            share_root = args.share.rstrip("/") + "/"
+            listing = slides.crawl_slide_share(spark, args.share)
         version = slides.run_slide_inventory(
-            read_table(spark, args.tables, "scanned_slides"),
-            read_table(spark, args.tables, "share_files"),
-            VersionedTable(spark, args.state), initial_prior=slides.inventory_state_load(sheet))
+            read_table(spark, args.tables, "scanned_slides"), listing,
+            VersionedTable(spark, args.state), initial_prior=slides.inventory_state_load(sheet),
+            share_root=share_root)
         print("no change" if version is None else f"committed version {version}")
         return
 
@@ -70,7 +76,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.out:
         write_table(df, args.out)
     if args.csv:
-        write_csv(df, args.csv)
+        write_csv(df, args.csv, args.order_by)
     if args.show or not (args.out or args.csv):
         df.show(args.show or 20, truncate=False)
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from cliniflow.functions.codes import OTHER_STATUS, normalized_status, visit_status
 from cliniflow.functions.dates import date_at
 from cliniflow.operators.latest import desc, first_per_group
+from cliniflow.session import work_dir
+from cliniflow.sources.sinks import publish_table
 from cliniflow.sources.tables import read_table
 
 DEFAULT_STUDY = "RX40917"
@@ -230,11 +232,14 @@ def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def subject_status_job(spark: SparkSession, root: str, study: str = DEFAULT_STUDY,
-                       as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Subject-status table of ``study``, sorted by screening number (NULLs first)."""
-    return sorted_subject_status(subject_status(
-        *_tables(spark, root, "trial_studies", "trial_patients", "patient_visits",
-                 "status_subjects", "status_values"), study=study, as_of=as_of))
+                       as_of: _dt.date = DEFAULT_AS_OF, table: str | None = None) -> DataFrame:
+    """Publish the subject-status table of ``study``; returns it by screening number, NULLs first.
+
+    ``table`` is the folder of the table, which gets a new version; by default a fresh one.
+    """
+    rows = subject_status(*_tables(spark, root, "trial_studies", "trial_patients", "patient_visits",
+                                   "status_subjects", "status_values"), study=study, as_of=as_of)
+    return sorted_subject_status(publish_table(rows, table or work_dir(spark, "subject_status")))
 
 
 def visit_listing_job(spark: SparkSession, root: str, study: str = DEFAULT_STUDY) -> DataFrame:

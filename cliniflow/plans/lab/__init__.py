@@ -13,6 +13,8 @@ from cliniflow.functions.codes import class_code, specimen_type, timepoint
 from cliniflow.functions.dates import file_token_date
 from cliniflow.functions.ids import remove_all, specimen_id, strip_float_tail
 from cliniflow.operators.latest import newest_files, newest_snapshot, snapshot_sequence
+from cliniflow.session import work_dir
+from cliniflow.sources.sinks import publish_table
 from cliniflow.sources.tables import LAB_FEED_COLUMNS, read_feed, read_table, require_columns
 
 # Identifier columns of the lab feed that come back from exports with a float tail.
@@ -185,8 +187,10 @@ def lab_receipt_turnaround(lab: DataFrame, late_after_days: int = 7) -> DataFram
 
 # Entry points ---------------------------------------------------------------------------------
 
-def lab_feed_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return lab_feed_load(read_feed(spark, root, "lab_containers", ("file_name", *LAB_FEED_COLUMNS)))
+def lab_feed_load_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Publish the newest lab snapshot as the next version of ``table`` (by default a fresh folder)."""
+    rows = lab_feed_load(read_feed(spark, root, "lab_containers", ("file_name", *LAB_FEED_COLUMNS)))
+    return publish_table(rows, table or work_dir(spark, "lab_feed"))
 
 
 def specimen_class_decode_job(spark: SparkSession, root: str) -> DataFrame:

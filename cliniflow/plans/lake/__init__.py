@@ -19,6 +19,8 @@ from cliniflow.functions.codes import strip_qualifiers
 from cliniflow.functions.dates import days_between, utc_date, yyyymmdd_date
 from cliniflow.functions.paths import base_name, contains_all_ci, extension_lower, parent_folder
 from cliniflow.operators.latest import desc, first_per_group
+from cliniflow.session import work_dir
+from cliniflow.sources.sinks import publish_manifests, published_manifests
 from cliniflow.sources.tables import read_table
 
 DEFAULT_AS_OF = _dt.date(2023, 1, 3)
@@ -278,8 +280,16 @@ def feed_publish_gate_job(spark: SparkSession, root: str) -> DataFrame:
     return feed_publish_gate(_listing(spark, root))
 
 
-def input_manifests_job(spark: SparkSession, root: str) -> DataFrame:
-    return input_manifests(_listing(spark, root))
+def input_manifests_job(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_AS_OF,
+                        published: str | None = None) -> DataFrame:
+    """Publish the manifests whose gate is open as CSV files and return all that are published.
+
+    ``published`` is the folder that keeps them from run to run; by default a fresh one.
+    """
+    listing = _listing(spark, root)
+    published = published or work_dir(spark, "input_manifests")
+    publish_manifests(route_manifests(matched_inputs(listing)), open_manifests(listing, as_of), published)
+    return published_manifests(spark, published)
 
 
 def schema_census_widths_job(spark: SparkSession, root: str) -> DataFrame:

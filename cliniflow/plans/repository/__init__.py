@@ -19,6 +19,8 @@ from cliniflow.operators.joins import full_outer_join, left_join_routing_nulls
 from cliniflow.operators.latest import newest_snapshot
 from cliniflow.plans.clinical import DEFAULT_STUDY, study_patients
 from cliniflow.plans.lab import lab_feed_load
+from cliniflow.session import work_dir
+from cliniflow.sources.sinks import publish_table
 from cliniflow.sources.tables import (REPOSITORY_FEED_COLUMNS, read_feed, read_table,
                                       require_columns)
 
@@ -291,9 +293,11 @@ def sample_status_summary(samples: DataFrame) -> DataFrame:
 
 # Entry points ---------------------------------------------------------------------------------
 
-def repository_feed_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return repository_feed_load(read_feed(spark, root, "repository_samples",
+def repository_feed_load_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Publish the newest sample list as the next version of ``table`` (by default a fresh folder)."""
+    rows = repository_feed_load(read_feed(spark, root, "repository_samples",
                                           ("file_name", *REPOSITORY_FEED_COLUMNS)))
+    return publish_table(rows, table or work_dir(spark, "repository_feed"))
 
 
 def sample_lineage_job(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,8 @@ from cliniflow.functions.slides import (SLIDE_EXTENSIONS, SLIDE_SHARE_ROOT, TOX_
 from cliniflow.operators.joins import anti_join_null_safe
 from cliniflow.operators.latest import asc, desc, first_per_group
 from cliniflow.session import stored, work_dir
+from cliniflow.sources.images import PropertyReader, openslide_properties, read_properties
+from cliniflow.sources.lake import list_files
 from cliniflow.sources.snapshot import VersionedTable
 from cliniflow.sources.tables import INVENTORY_TEXT_COLUMNS, SCHEMAS, read_table, table_path
 
@@ -89,6 +91,31 @@ def slide_file_catalog(listing: DataFrame, root: str = SLIDE_SHARE_ROOT,
                         "modified_at", "properties")
 
 
+def crawl_slide_share(spark: SparkSession, root: str,
+                      reader: PropertyReader = openslide_properties) -> DataFrame:
+    """Listing of a live slide share, with the properties that ``reader`` finds in image headers.
+
+    It has the columns of ``share_files`` that slide jobs read, so it can stand in for that table.
+    Only non-empty whole-slide images are opened; all others, and unreadable ones, have no
+    properties.
+    """
+    files = list_files(spark, root, SLIDES_SHARE)
+    images = files.where(extension_dotted(base_name("path")).isin(*SLIDE_EXTENSIONS)
+                         & (F.col("size_bytes") > 0))
+    properties = read_properties(images, reader).select("path", "properties")
+    return files.join(properties, "path", "left").select(*files.columns, "properties")
+
+
+def share_crawl_report(listing: DataFrame, root: str) -> DataFrame:
+    """Every file of a crawled share: path below ``root``, extension, size and magnification."""
+    extension = extension_dotted(base_name("path"))
+    return listing.select(
+        strip_prefix("path", root.rstrip("/") + "/").alias("relative_path"),
+        extension.alias("extension"), "size_bytes",
+        extension.isin(*SLIDE_EXTENSIONS).alias("is_slide"),
+        magnification_label("properties").alias("max_magnification"))
+
+
 def slide_magnification(listing: DataFrame) -> DataFrame:
     """Objective magnification of each catalogued image from its header properties."""
     cat = slide_file_catalog(listing)
@@ -120,15 +147,17 @@ def latest_tox_slides(slides: DataFrame, prefix: str = TOX_SCANNER_PREFIX) -> Da
                            ["barcode"], [desc("slide_id")])
 
 
-def candidate_rows(latest: DataFrame, prior: DataFrame, listing: DataFrame) -> DataFrame:
+def candidate_rows(latest: DataFrame, prior: DataFrame, listing: DataFrame,
+                   share_root: str = SLIDE_SHARE_ROOT) -> DataFrame:
     """Inventory rows for latest-scan slide rows not yet in ``prior`` and with an image file.
 
-    ``latest`` holds full slide rows (``barcode`` naming the slide barcode), one per barcode.
+    ``latest`` holds full slide rows (``barcode`` naming the slide barcode), one per barcode. Slide
+    paths are relative to ``share_root``.
     """
     fresh = anti_join_null_safe(latest, prior.select("barcode", "scan_date"),
                                 ["barcode", "scan_date"])
-    cat = slide_file_catalog(listing).select(F.col("relative_path").alias("slide_path"),
-                                             "size_bytes", "properties")
+    cat = slide_file_catalog(listing, share_root).select(
+        F.col("relative_path").alias("slide_path"), "size_bytes", "properties")
     j = fresh.join(cat, "slide_path", "inner")
     cols = {
         "file_path": F.col("slide_path"),
@@ -142,9 +171,10 @@ def candidate_rows(latest: DataFrame, prior: DataFrame, listing: DataFrame) -> D
     return j.select(*[cols.get(c, F.col(c)).alias(c) for c in INVENTORY_COLUMNS])
 
 
-def batch_rows(slides: DataFrame, prior: DataFrame, listing: DataFrame) -> DataFrame:
+def batch_rows(slides: DataFrame, prior: DataFrame, listing: DataFrame,
+               share_root: str = SLIDE_SHARE_ROOT) -> DataFrame:
     """Inventory rows for the new, file-matched scans of this run."""
-    return candidate_rows(latest_tox_slides(slides), prior, listing)
+    return candidate_rows(latest_tox_slides(slides), prior, listing, share_root)
 
 
 def merge_inventory(prior: DataFrame, batch: DataFrame) -> DataFrame:
@@ -180,9 +210,12 @@ def inventory_delta_report(slides: DataFrame, listing: DataFrame, prior: DataFra
 
 
 def run_slide_inventory(slides: DataFrame, listing: DataFrame, state: VersionedTable,
-                        initial_prior: DataFrame | None = None) -> int | None:
+                        initial_prior: DataFrame | None = None,
+                        share_root: str = SLIDE_SHARE_ROOT) -> int | None:
     """One incremental run against a versioned state table; returns the committed version.
 
+    ``listing`` is a stored listing or a crawl of the live share, whose files lie below ``share_root``.
+
     The prior state is the current committed version (or ``initial_prior`` for the first run).
     It is read once, from an immutable version, so writing the next version never overwrites the
     state being read. Nothing is committed (None is returned) when the batch is empty, or when
@@ -195,7 +228,7 @@ def run_slide_inventory(slides: DataFrame, listing: DataFrame, state: VersionedT
         prior = initial_prior
     else:
         prior = slides.sparkSession.createDataFrame([], INVENTORY_SCHEMA)
-    batch = stored(batch_rows(slides, prior, listing), "slide_inventory")
+    batch = stored(batch_rows(slides, prior, listing, share_root), "slide_inventory")
     if batch.isEmpty():
         return None
     merged = stored(merge_inventory(prior, batch), "slide_inventory")

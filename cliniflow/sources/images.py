@@ -39,6 +39,26 @@ def openslide_properties(path: str) -> dict[str, str] | None:
         return dict(slide.properties)
 
 
+def text_properties(path: str, header_bytes: int = 1 << 16) -> dict[str, str] | None:
+    """Properties of an image that begins with ``name=value`` lines; None for an empty file.
+
+    Only the first ``header_bytes`` are read, and a line they cut off is left out. Of lines with the
+    same name, the first counts.
+    """
+    with open(path, "rb") as image:
+        head = image.read(header_bytes)
+    if not head:
+        return None
+    lines = head.split(b"\n")
+    if len(head) == header_bytes:
+        lines.pop()
+    found: dict[str, str] = {}
+    for name, equals, value in (line.decode("utf-8", "replace").partition("=") for line in lines):
+        if equals:
+            found.setdefault(name, value)
+    return found
+
+
 def read_properties(paths: DataFrame, reader: PropertyReader = openslide_properties,
                     partitions: int | None = None) -> DataFrame:
     """(path, properties, read_error) for every row of ``paths`` (a ``path`` column)."""

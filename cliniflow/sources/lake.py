@@ -1,40 +1,93 @@
 """Listings of live folder trees in the shape of the ``share_files`` table.
 
-The lake jobs work on a listing (path, size, modification time, CSV header line, JSON text). On
-a real share the listing comes from Spark's ``binaryFile`` source, which lists recursively on the
-cluster without reading file contents unless the ``content`` column is selected; header lines
-and JSON bodies are then read for just the files that need them.
+The lake and slide jobs work on a listing (path, size, modification time, CSV header line, JSON
+text, image properties). On a real share the executors walk the tree, one round per level: each
+round lists the folders that the last one found, spread over all tasks. Contents are then read for
+just the files that need them. The share must be mounted at the same path on every executor.
 """
 
 from __future__ import annotations
 
+import fnmatch
+import os
+import sys
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cliniflow.functions.paths import base_name
+from cliniflow.session import stored
 from cliniflow.sources.feeds import csv_headers
 
+# Functions of this module run in Python workers; ship them by value so that the workers need
+# only pandas, not this package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ENTRIES = "path string, is_folder boolean, size_bytes long, modified long"
+#: A folder's entries are handed on in parts of this many, however large the folder is.
+ENTRIES_AT_ONCE = 10_000
+
 
 def _plain_path(c) -> F.Column:
     """``file:/x`` -> ``/x``; other schemes are kept."""
-    return F.regexp_replace(c, r"^file:(?=/)", "")
+    return F.regexp_replace(c, r"^file:(?://)?(?=/)", "")
+
+
+def _folder_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Files and folders directly inside each folder; modification times in microseconds."""
+    names = ["path", "is_folder", "size_bytes", "modified"]
+    rows = []
+    for folder in (path for batch in batches for path in batch["path"]):
+        try:
+            entries = os.scandir(folder)
+        except FileNotFoundError:
+            continue
+        with entries:
+            for entry in entries:
+                try:
+                    # A link to a folder could lead back up, so it is not followed.
+                    if entry.is_dir():
+                        if not entry.is_symlink():
+                            rows.append((entry.path, True, 0, 0))
+                        continue
+                    found = entry.stat()
+                except FileNotFoundError:
+                    continue
+                rows.append((os.fsencode(entry.path).decode("utf-8", "backslashreplace"), False, found.st_size,
+                             found.st_mtime_ns // 1000))
+                if len(rows) >= ENTRIES_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows = []
+    yield pd.DataFrame(rows, columns=names)
 
 
 def list_files(spark: SparkSession, root: str, share: str, glob: str | None = None) -> DataFrame:
     """(file_id, share, path, size_bytes, modified_at) of every file under ``root``.
 
-    Uses the ``binaryFile`` source with recursive lookup and without reading contents. Note
-    that Spark's listing skips zero-byte files and files or folders starting with ``_`` or
-    ``.`` below the root; name such folders as roots of their own to include them.
+    Empty files and files in folders of any name are included; ``glob`` keeps only files with
+    matching names. Files and folders that go away during the walk are left out, links to folders
+    are not followed, and a folder that may not be read is an error. Each level is stored as a
+    table, so a lost executor never repeats the levels before.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    folders = spark.createDataFrame([(root,)], "path string").select(_plain_path("path").alias("path"))
+    levels = []
+    while True:
+        level = stored(folders.repartition(spark.sparkContext.defaultParallelism, F.xxhash64("path"))
+                       .mapInPandas(_folder_entries, ENTRIES), "file_tree")
+        levels.append(level.where(~F.col("is_folder")))
+        folders = level.where("is_folder").select("path")
+        if folders.isEmpty():
+            break
+    files = reduce(DataFrame.unionByName, levels)
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(root).select(_plain_path(F.col("path")).alias("path"),
-                                     F.col("length").alias("size_bytes"),
-                                     F.col("modificationTime").alias("modified_at"))
-    return files.select(F.xxhash64("path").alias("file_id"), F.lit(share).alias("share"), "*")
+        files = files.where(base_name("path").rlike(fnmatch.translate(glob).replace(r"\Z", "$").replace(r"\z", "$")))
+    return files.select(F.xxhash64("path").alias("file_id"), F.lit(share).alias("share"), "path", "size_bytes",
+                        F.timestamp_micros("modified").alias("modified_at"))
 
 
 def with_headers_and_bodies(spark: SparkSession, files: DataFrame) -> DataFrame:

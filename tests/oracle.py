@@ -13,7 +13,7 @@ import duckdb
 TABLES = ("trial_studies", "trial_patients", "patient_visits", "status_subjects",
           "status_values", "lab_containers", "repository_samples", "assay_panels",
           "tissue_biopsies", "scanned_slides", "share_files", "inventory_sheet",
-          "vendor_files", "vendor_rows")
+          "vendor_files", "vendor_rows", "subject_registrations", "slide_images")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
@@ -46,6 +46,13 @@ def norm(v, digits: int = 6):
     return v
 
 
+def close(a: tuple, b: tuple) -> bool:
+    """Equal but for floating-point numbers that differ by rounding."""
+    return len(a) == len(b) and all(
+        math.isclose(x, y, rel_tol=1e-5, abs_tol=1.5e-6) if isinstance(x, float) and isinstance(y, float) else x == y
+        for x, y in zip(a, b))
+
+
 def rows_of_spark(df, digits: int = 6):
     return [tuple(norm(x, digits) for x in r) for r in df.collect()]
 
@@ -61,7 +68,10 @@ def assert_same(df, con, sql: str, digits: int = 6, ordered: bool = False):
         assert got == want
         return
     cg, cw = Counter(got), Counter(want)
-    missing = list((cw - cg).elements())[:5]
-    extra = list((cg - cw).elements())[:5]
+    missing = sorted((cw - cg).elements(), key=repr)
+    extra = sorted((cg - cw).elements(), key=repr)
+    if len(missing) == len(extra) and all(map(close, missing, extra)):
+        return
+    missing, extra = missing[:5], extra[:5]
     assert not missing and not extra, (
         f"{len(got)} rows vs {len(want)} expected; missing {missing}; unexpected {extra}")

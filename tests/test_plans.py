@@ -7,6 +7,8 @@ import io
 
 import pytest
 
+from cliniflow.sources.tables import read_table
+
 JOBS = {
     "clinical": ["subject_status", "visit_listing", "status_conflicts", "subject_status_history",
                  "rescreened_patients", "duplicate_visits", "orphan_visits"],
@@ -25,6 +27,43 @@ JOBS = {
 CASES = [(m, n) for m, names in JOBS.items() for n in names]
 
 
+def subject_status(spark, root):
+    from cliniflow.plans import clinical
+    return clinical.subject_status(*(read_table(spark, root, t) for t in (
+        "trial_studies", "trial_patients", "patient_visits", "status_subjects", "status_values")))
+
+
+def slide_inventory(spark, root):
+    from cliniflow.plans import slides
+    return slides.slide_inventory(*slides._inputs(spark, root))
+
+
+def input_manifests(spark, root):
+    from cliniflow.plans import lake
+    return lake.input_manifests(read_table(spark, root, "share_files"))
+
+
+def lab_feed_load(spark, root):
+    from cliniflow.plans import lab
+    return lab.lab_feed_load(read_table(spark, root, "lab_containers"))
+
+
+def repository_feed_load(spark, root):
+    from cliniflow.plans import repository
+    return repository.repository_feed_load(read_table(spark, root, "repository_samples"))
+
+
+#: These jobs return the table that they wrote; what matters is the plan of what they write.
+WRITTEN = {f.__name__: f for f in (subject_status, slide_inventory, input_manifests, lab_feed_load)}
+
+
+def planned(spark, root, module, name):
+    """The rows that job ``name`` computes."""
+    if name in WRITTEN:
+        return WRITTEN[name](spark, root)
+    return getattr(importlib.import_module(f"cliniflow.plans.{module}"), f"{name}_job")(spark, root)
+
+
 def plan_text(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
@@ -34,17 +73,14 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("module,name", CASES)
 def test_plan_shape(spark, sf0001, module, name):
-    mod = importlib.import_module(f"cliniflow.plans.{module}")
-    text = plan_text(getattr(mod, f"{name}_job")(spark, sf0001))
+    text = plan_text(planned(spark, sf0001, module, name))
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                    "ArrowEvalPython"):
         assert banned not in text, f"{name}: {banned}"
 
 
 def test_newest_snapshot_filter_is_pushed(spark, sf0001):
-    from cliniflow.plans import lab, repository
-    for df in (lab.lab_feed_load_job(spark, sf0001),
-               repository.repository_feed_load_job(spark, sf0001)):
+    for df in (lab_feed_load(spark, sf0001), repository_feed_load(spark, sf0001)):
         text = plan_text(df)
         assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name," in text \
             or "In(file_name" in text
@@ -62,7 +98,6 @@ def test_scans_read_only_needed_columns(spark, sf0001):
                                          ("lake", "newest_file_per_dataset"),
                                          ("slides", "slide_inventory")])
 def test_top_one_per_key_combines_map_side(spark, sf0001, module, name):
-    mod = importlib.import_module(f"cliniflow.plans.{module}")
-    text = plan_text(getattr(mod, f"{name}_job")(spark, sf0001))
+    text = plan_text(planned(spark, sf0001, module, name))
     assert "partial_max(" in text or "partial_min(" in text
     assert "row_number" not in text

@@ -1,16 +1,19 @@
 """Sources and sinks round-tripping files the tests write into a fresh folder."""
 
+import csv
 import datetime as dt
+import glob
 import importlib.util
 import json
 import os
 
 from pyspark.sql import functions as F
 
-from cliniflow.plans import lake
+from cliniflow.plans import lab, lake
 from cliniflow.sources.images import read_properties
 from cliniflow.sources.lake import list_files, with_headers_and_bodies
-from cliniflow.sources.sinks import publish_manifests, write_table
+from cliniflow.sources.sinks import publish_manifests, published_manifests, write_csv, write_table
+from cliniflow.sources.snapshot import VersionedTable
 from cliniflow.sources.tables import SCHEMAS, read_table
 
 
@@ -44,17 +47,50 @@ def test_listing_feeds_the_lake_jobs(spark, scratch):
     assert heads["feed_20200101.csv"] == 'Sample ID,"Tissue, Site",Sample ID'
 
 
-def test_publish_manifests_leaves_closed_gate_untouched(spark, scratch):
-    rows = [("il6", "/a/x.csv", "x.csv", "site_il6_<DATE>"),
-            ("flow", "/a/y.csv", "y.csv", "pt-id_<DATE>")]
-    manifests = spark.createDataFrame(rows, "manifest string, filepath string, filename string, "
-                                            "original_filename string")
-    out = os.path.join(scratch, "published")
-    gate = spark.createDataFrame([("il6", True), ("flow", False)], "manifest string, publish boolean")
-    assert publish_manifests(manifests, gate, out, "run1") == ["il6"]
-    assert not os.path.exists(os.path.join(out, "flow"))
-    back = spark.read.option("header", True).csv(os.path.join(out, "il6", "run1")).collect()
-    assert [tuple(r) for r in back] == [("/a/x.csv", "x.csv", "site_il6_<DATE>")]
+def test_closed_manifests_keep_their_file(spark, scratch):
+    columns = "manifest string, filepath string, filename string, original_filename string"
+    old = [("flow", "/a/y.csv", "y.csv", 'pt-id_"<DATE>", old'), ("il6", "/a/x.csv", "x.csv", "site_il6_<DATE>")]
+    new = [("flow", "/b/y.csv", "y.csv", "pt"), ("il6", "/b/x.csv", "x.csv", None), ("il6", "/b/z.csv", "z.csv", "z")]
+    publish_manifests(spark.createDataFrame(old, columns), ["flow", "il6"], scratch)
+    assert sorted(map(tuple, published_manifests(spark, scratch).collect())) == old
+    publish_manifests(spark.createDataFrame(new, columns), [], scratch)
+    assert sorted(map(tuple, published_manifests(spark, scratch).collect())) == old
+    publish_manifests(spark.createDataFrame(new, columns), ["il6"], scratch)
+    assert set(map(tuple, published_manifests(spark, scratch).collect())) == {old[0], *new[1:]}
+    # A manifest that is open but has no rows is published as a header alone.
+    publish_manifests(spark.createDataFrame(new[:1], columns), ["il6"], scratch)
+    assert sorted(map(tuple, published_manifests(spark, scratch).collect())) == old[:1]
+    headers = [open(p).readline() for p in glob.glob(f"{scratch}/il6/*/part-*")]
+    assert len(headers) == 3 and set(headers) == {"Filepath,Filename,Original_Filename\n"}
+
+
+def test_manifest_job_publishes_on_the_day_of_its_markers(spark, sf0001, scratch):
+    first = lake.input_manifests_job(spark, sf0001, published=scratch).collect()
+    again = lake.input_manifests_job(spark, sf0001, dt.date(1999, 1, 1), published=scratch).collect()
+    assert first and sorted(map(tuple, again)) == sorted(map(tuple, first))
+
+
+def test_load_jobs_add_versions_to_their_table(spark, sf0001, scratch):
+    for _ in range(2):
+        rows = lab.lab_feed_load_job(spark, sf0001, table=scratch)
+    table = VersionedTable(spark, scratch)
+    assert table.current_version() == 2
+    assert table.read(rows.schema).exceptAll(rows).count() == 0 < rows.count()
+
+
+def test_sorted_csv_parts_follow_the_names(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(5_000).select(F.xxhash64("id").alias("n"), F.lit('a "b", c').alias("t")).unionAll(
+            spark.sql("select cast(null as bigint), 'none'"))
+        write_csv(rows, f"{scratch}/out", ["n"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(glob.glob(f"{scratch}/out/part-*"))
+    read = [row for part in parts for row in csv.DictReader(open(part))]
+    numbers = [int(row["n"]) for row in read[1:]]
+    assert len(parts) > 1 and read[0] == {"n": "", "t": "none"}
+    assert numbers == sorted(numbers) and len(numbers) == 5_000 and read[1]["t"] == 'a "b", c'
 
 
 def test_write_table_round_trip(spark, sf0001, scratch):
