@@ -50,7 +50,6 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command == "inventory":
         from cliniflow.plans import slides
-        from cliniflow.sources.snapshot import VersionedTable
         from cliniflow.sources.tables import read_table, table_path
         spark = build_session("cliniflow-inventory", master=args.master)
         sheet = slides.read_inventory_sheet(spark, table_path(args.tables, "inventory_sheet"))
@@ -60,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
             listing = slides.crawl_slide_share(spark, args.share)
         version = slides.run_slide_inventory(
             read_table(spark, args.tables, "scanned_slides"), listing,
-            VersionedTable(spark, args.state), initial_prior=slides.inventory_state_load(sheet),
+            slides.inventory_table(spark, args.state), initial_prior=slides.inventory_state_load(sheet),
             share_root=share_root)
         print("no change" if version is None else f"committed version {version}")
         return

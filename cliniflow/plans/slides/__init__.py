@@ -26,7 +26,7 @@ from cliniflow.operators.latest import asc, desc, first_per_group
 from cliniflow.session import stored, work_dir
 from cliniflow.sources.images import PropertyReader, openslide_properties, read_properties
 from cliniflow.sources.lake import list_files
-from cliniflow.sources.snapshot import VersionedTable
+from cliniflow.sources.snapshot import KeyedTable
 from cliniflow.sources.tables import INVENTORY_TEXT_COLUMNS, SCHEMAS, read_table, table_path
 
 SLIDES_SHARE = "slides"
@@ -209,17 +209,22 @@ def inventory_delta_report(slides: DataFrame, listing: DataFrame, prior: DataFra
                     F.col("file_path").alias("new_file_path"))
 
 
-def run_slide_inventory(slides: DataFrame, listing: DataFrame, state: VersionedTable,
+def inventory_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The inventory state in ``folder``, split by barcode."""
+    return KeyedTable(spark, folder, "barcode")
+
+
+def run_slide_inventory(slides: DataFrame, listing: DataFrame, state: KeyedTable,
                         initial_prior: DataFrame | None = None,
                         share_root: str = SLIDE_SHARE_ROOT) -> int | None:
-    """One incremental run against a versioned state table; returns the committed version.
+    """One incremental run against the inventory state; returns the committed version.
 
     ``listing`` is a stored listing or a crawl of the live share, whose files lie below ``share_root``.
 
-    The prior state is the current committed version (or ``initial_prior`` for the first run).
-    It is read once, from an immutable version, so writing the next version never overwrites the
-    state being read. Nothing is committed (None is returned) when the batch is empty, or when
-    no batch row displaces a row of an already committed state, since the state would not change.
+    The prior state is the current committed version (or ``initial_prior`` for the first run). Only
+    the parts of the state that hold a barcode of this run's batch are merged, and only those that
+    a batch row changes are written again; nothing that is being read is overwritten. Nothing is
+    committed (None is returned) when no row changes.
     """
     committed = state.current_version() is not None
     if committed:
@@ -231,10 +236,14 @@ def run_slide_inventory(slides: DataFrame, listing: DataFrame, state: VersionedT
     batch = stored(batch_rows(slides, prior, listing, share_root), "slide_inventory")
     if batch.isEmpty():
         return None
-    merged = stored(merge_inventory(prior, batch), "slide_inventory")
-    if committed and merged.where(F.col("_from_batch")).isEmpty():
+    if not committed:
+        return state.commit(merge_inventory(prior, batch).select(*INVENTORY_COLUMNS))
+    touched = state.read(INVENTORY_SCHEMA, state.parts_of(batch))
+    merged = stored(merge_inventory(touched, batch), "slide_inventory")
+    changed = state.parts_of(merged.where("_from_batch"))
+    if not changed:
         return None
-    return state.commit(merged.select(*INVENTORY_COLUMNS))
+    return state.commit(merged.where(state.part().isin(changed)).select(*INVENTORY_COLUMNS), changed)
 
 
 def scans_missing_files(slides: DataFrame, listing: DataFrame) -> DataFrame:
@@ -330,7 +339,7 @@ def _run_inventory(spark: SparkSession, root: str, runs: int) -> DataFrame:
     """Run the inventory so many times over a new state table and return the committed state."""
     slides, listing, prior = _inputs(spark, root)
     prior = stored(prior, "slide_inventory")
-    state = VersionedTable(spark, work_dir(spark, "slide_inventory"))
+    state = inventory_table(spark, work_dir(spark, "slide_inventory"))
     for _ in range(runs):
         run_slide_inventory(slides, listing, state, initial_prior=prior)
     if state.current_version() is None:

@@ -13,8 +13,10 @@ current and a rerun simply writes the version again under a new number.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,3 +90,53 @@ class VersionedTable:
         log = self.spark.read.text(self._commit_path(version)).first()["value"]
         parts = log.split("\t")
         return parts[1] if len(parts) > 1 else self._version_path(version)
+
+
+class KeyedTable:
+    """A versioned table split into parts by a hash of its key; a commit writes only some parts.
+
+    Every version is a short list of folders, one per part. Parts that a commit does not replace keep
+    the folder they had, so the cost of an update follows the parts it touches, not the table's size.
+    A table keeps the number of parts that it was first written with.
+    """
+
+    _FOLDERS = (T.StructType().add("part", T.IntegerType()).add("parts", T.IntegerType())
+                .add("folder", T.StringType()))
+
+    def __init__(self, spark: SparkSession, root: str, key: str, parts: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.versions = VersionedTable(spark, root)
+        current = self.versions.read(self._FOLDERS).collect()
+        self.folders = {row["part"]: row["folder"] for row in current}
+        self.parts = current[0]["parts"] if current else parts
+
+    def current_version(self) -> int | None:
+        return self.versions.current_version()
+
+    def part(self) -> Column:
+        """Part that a row belongs to."""
+        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that ``rows`` belong to."""
+        return sorted(row[0] for row in rows.select(self.part()).distinct().collect())
+
+    def read(self, schema: T.StructType, parts: list[int] | None = None) -> DataFrame:
+        """The current rows, all or those of some parts."""
+        folders = [folder for part, folder in sorted(self.folders.items()) if parts is None or part in parts]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def commit(self, rows: DataFrame, parts: list[int] | None = None) -> int:
+        """Replace all parts, or only ``parts``, by ``rows``; returns the new version."""
+        data = f"{self.root}/data/{uuid.uuid4().hex}"
+        rows = rows.withColumn("_part", self.part())
+        rows.repartition("_part").write.partitionBy("_part").parquet(data)
+        written = self.spark.read.schema(rows.schema).parquet(data).select("_part").distinct().collect()
+        kept = {p: f for p, f in self.folders.items() if parts is not None and p not in parts}
+        self.folders = kept | {row["_part"]: f"{data}/_part={row['_part']}" for row in written}
+        return self.versions.commit(self.spark.createDataFrame(
+            [(part, self.parts, folder) for part, folder in sorted(self.folders.items())], self._FOLDERS).coalesce(1))

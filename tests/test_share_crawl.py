@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from cliniflow.plans import slides
 from cliniflow.sources import lake
 from cliniflow.sources.images import text_properties
-from cliniflow.sources.snapshot import VersionedTable
 from cliniflow.sources.tables import SCHEMAS
 
 POWER = "openslide.objective-power"
@@ -63,7 +62,7 @@ def test_inventory_takes_files_and_magnification_from_the_crawl(spark, share, sc
 
     scans = spark.createDataFrame([scan(1, "NDP_tox_path/a/1.ndpi"), scan(2, "NDP_tox_path/a/2.svs"),
                                    scan(3, "NDP_tox_path/a/gone.svs")], schema)
-    state = VersionedTable(spark, os.path.join(scratch, "state"))
+    state = slides.inventory_table(spark, os.path.join(scratch, "state"))
     listing = slides.crawl_slide_share(spark, share, text_properties)
     assert slides.run_slide_inventory(scans, listing, state, share_root=share + "/") == 1
     rows = state.read(slides.INVENTORY_SCHEMA).select("barcode", "size", "max_magnification").collect()
