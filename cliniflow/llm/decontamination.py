@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliniflow.llm.words import (ASCII_LOWER, IS_SPACE, joined, mix, span_hashes,
-                                 text_slices, word_spans)
+                                 sliced_texts, word_spans)
 from cliniflow.session import stored
 
 WINDOW = 8
@@ -105,9 +105,9 @@ def _window_table(texts: DataFrame, id_column: str, marked: np.ndarray | None =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
-            for i, j in text_slices(texts, SLICE_CHARS):
-                doc, at, hashes, values = _windows(texts[i:j])
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for i, j, texts in sliced_texts(batch.column(1), SLICE_CHARS):
+                doc, at, hashes, values = _windows(texts)
                 if marked is not None:
                     bit = hashes % np.uint64(BITS)
                     found = (marked[(bit >> np.uint64(3)).astype(np.int64)]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cliniflow.llm.words import ngram_hashes, text_slices, word_hashes
+from cliniflow.llm.words import ngram_hashes, sliced_texts, word_hashes
 from cliniflow.operators.graph import connected_components
 from cliniflow.session import stored
 
@@ -58,9 +58,8 @@ def _ngram_frequencies(docs: DataFrame, n: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FREQUENCY_CELLS, np.int64)
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for i, j in text_slices(texts, SLICE_CHARS):
-                total += np.bincount(_cells(_distinct_ngrams(texts[i:j], n)[1]),
+            for _, _, texts in sliced_texts(batch.column(0), SLICE_CHARS):
+                total += np.bincount(_cells(_distinct_ngrams(texts, n)[1]),
                                      minlength=FREQUENCY_CELLS)
         parts = total.reshape(-1, _SEGMENT)
         yield pa.RecordBatch.from_pydict({"segment": pa.array(range(len(parts)), pa.int32()),
@@ -88,9 +87,9 @@ def _prefixes(docs: DataFrame, n: int, percent: int, frequencies: np.ndarray) ->
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = (c.to_pylist() for c in batch.columns)
-            for i, j in text_slices(texts, SLICE_CHARS):
-                doc, grams = _distinct_ngrams(texts[i:j], n)
+            ids = batch.column(0).to_pylist()
+            for i, j, texts in sliced_texts(batch.column(1), SLICE_CHARS):
+                doc, grams = _distinct_ngrams(texts, n)
                 size = np.bincount(doc, minlength=j - i)
                 first = np.cumsum(size) - size
                 some = size > 0
@@ -167,9 +166,9 @@ def _within_reach(docs: DataFrame, classes: DataFrame, pairs: DataFrame, n: int,
             bucket, position = batch.column(2).to_numpy(), batch.column(3).to_numpy()
             marked = shared.value[bucket - 1, position // 8] >> (position % 8).astype(np.uint8) & 1
             batch = batch.filter(pa.array(marked.astype(bool)))
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for i, j in text_slices(texts, SLICE_CHARS):
-                doc, grams = _distinct_ngrams(texts[i:j], n)
+            ids = batch.column(0).to_pylist()
+            for i, j, texts in sliced_texts(batch.column(1), SLICE_CHARS):
+                doc, grams = _distinct_ngrams(texts, n)
                 size = np.bincount(doc, minlength=j - i)
                 near = grams <= np.uint64((2 ** 64 - 1) // parts)
                 doc, grams = doc[near], grams[near]

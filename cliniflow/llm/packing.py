@@ -19,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cliniflow.llm.words import sliced_texts
+
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts are cut before merging: contractions, letters, digits, signs, white space.
 _PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -38,7 +40,7 @@ class TokenBytes(dict):
 
     _inner_space = re.compile(r"\s \s")
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 200_000):
         import tiktoken
 
         with open(path, "rb") as lines:
@@ -160,11 +162,13 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048) -> DataFr
 
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                tokens = (encoder.encode(text) if text else b"") + end
-                packer.add((doc_id, len(tokens) // 4), tokens)
-                if len(packer.closed) >= 2048:
-                    yield from rows()
+            ids = batch.column(0).to_pylist()
+            for first, last, texts in sliced_texts(batch.column(1)):
+                for doc_id, text in zip(ids[first:last], texts):
+                    tokens = (encoder.encode(text) if text else b"") + end
+                    packer.add((doc_id, len(tokens) // 4), tokens)
+                    if len(packer.closed) >= 1024:
+                        yield from rows()
         packer.finish()
         yield from rows()
 
