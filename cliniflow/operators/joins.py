@@ -68,17 +68,33 @@ def full_outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
                    right_nulls.select(*columns)])
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    """``left.a <=> right.b AND ...``: NULL equals NULL, for comparing typed record keys."""
-    return reduce(lambda a, b: a & b,
-                  [left[lc].eqNullSafe(right[rc]) for lc, rc in pairs])
+#: Tasks over which rows with a NULL key are spread when NULL is to match NULL.
+NULL_SPREAD = 16
+
+
+def join_null_matching(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal ``keys`` where NULL equals NULL, for comparing records by all their fields.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; key columns are kept once, from
+    ``left``. A plain NULL-safe join sends all rows with the same NULL keys to one task. Here those of
+    ``left`` are dealt over several tasks, and the matching rows of ``right`` are repeated in each, so
+    ``right`` should be the side with fewer of them.
+    """
+    def some_null(df: DataFrame) -> Column:
+        return reduce(lambda a, b: a | b, [df[k].isNull() for k in keys])
+
+    spread = F.pmod(F.xxhash64(*left.columns, F.monotonically_increasing_id()), F.lit(NULL_SPREAD))
+    x = left.withColumn("_deal", F.when(some_null(left), spread).otherwise(0))
+    copies = F.when(some_null(right), F.sequence(F.lit(0), F.lit(NULL_SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    y = right.withColumn("_copy", F.explode(copies)).withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys],
+                  F.col("_deal") == F.col("_copy"))
+    return x.join(y, same, how).drop("_deal", "_copy", *[f"_r_{k}" for k in keys])
 
 
 def anti_join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``left`` whose ``keys`` equal no row of ``right`` (NULL equal to NULL)."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
-    return left.join(r, cond, "left_anti")
+    return join_null_matching(left, right.select(keys).distinct(), keys, "left_anti")
 
 
 def left_join_routing_nulls(left: DataFrame, right: DataFrame, left_keys: list[str],

@@ -19,7 +19,7 @@ from cliniflow.operators.joins import full_outer_join, left_join_routing_nulls
 from cliniflow.operators.latest import newest_snapshot
 from cliniflow.plans.clinical import DEFAULT_STUDY, study_patients
 from cliniflow.plans.lab import lab_feed_load
-from cliniflow.session import work_dir
+from cliniflow.session import stored, work_dir
 from cliniflow.sources.sinks import publish_table
 from cliniflow.sources.tables import (REPOSITORY_FEED_COLUMNS, read_feed, read_table,
                                       require_columns)
@@ -182,12 +182,13 @@ def orphan_samples(samples: DataFrame) -> DataFrame:
 
 
 def lineage_exceptions(samples: DataFrame) -> DataFrame:
-    """Samples of the newest list that appear at no level of the flattened lineage."""
-    rows = repository_feed_load(samples)
-    lineage = sample_lineage(rows)
-    placed = reduce(DataFrame.unionByName, [
-        lineage.select(F.col(f"level{n}_sample_id").alias("sample_id")) for n in (1, 2, 3)
-    ]).where(F.col("sample_id").isNotNull()).distinct()
+    """Samples of the newest list that appear at no level of the flattened lineage.
+
+    The newest list is stored once; the paths, and the samples they are compared with, come from it.
+    """
+    rows = stored(repository_feed_load(samples), "lineage_exceptions")
+    levels = F.explode(F.array(*[f"level{n}_sample_id" for n in (1, 2, 3)]))
+    placed = sample_lineage(rows).select(levels.alias("sample_id")).where("sample_id IS NOT NULL").distinct()
     return rows.join(placed, "sample_id", "left_anti").select(
         "sample_id", "external_barcode", "parent_external_barcode", "sample_type")
 

@@ -23,6 +23,7 @@ from cliniflow.functions.slides import (SLIDE_EXTENSIONS, SLIDE_SHARE_ROOT, TOX_
                                         viewer_url)
 from cliniflow.operators.joins import anti_join_null_safe
 from cliniflow.operators.latest import asc, desc, first_per_group
+from cliniflow.operators.ordinal import with_ordinal
 from cliniflow.session import stored, work_dir
 from cliniflow.sources.images import PropertyReader, openslide_properties, read_properties
 from cliniflow.sources.lake import list_files
@@ -285,6 +286,17 @@ def recent_scans_lookback(slides: DataFrame, as_of: _dt.date = DEFAULT_AS_OF,
         .select("barcode", "slide_id", "scan_date")
 
 
+def scan_worklist(slides: DataFrame) -> DataFrame:
+    """The latest tox scans as a numbered list for review: newest day first, then by barcode.
+
+    Scans without a date come last. ``position`` counts from 0.
+    """
+    latest = latest_scan_per_barcode(slides).select("barcode", "slide_id", "slide_path",
+                                                    F.col("scan_date").cast("date").alias("scan_day"))
+    return with_ordinal(latest, [F.col("scan_day").desc_nulls_last(), F.col("barcode").asc_nulls_last()],
+                        "position")
+
+
 def inventory_by_study(inventory: DataFrame) -> DataFrame:
     """Per study tag of an inventory state: slides, species, latest scan and how many images
     lack a readable magnification (the study tile of the slide dashboard)."""
@@ -380,6 +392,10 @@ def recent_scans_lookback_job(spark: SparkSession, root: str) -> DataFrame:
     return recent_scans_lookback(read_table(spark, root, "scanned_slides"))
 
 
+def scan_worklist_job(spark: SparkSession, root: str) -> DataFrame:
+    return scan_worklist(read_table(spark, root, "scanned_slides"))
+
+
 def inventory_by_study_job(spark: SparkSession, root: str) -> DataFrame:
     slides, listing, prior = _inputs(spark, root)
     return inventory_by_study(slide_inventory(slides, listing, prior))

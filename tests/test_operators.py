@@ -3,10 +3,11 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cliniflow.operators.graph import connected_components, root_closure
-from cliniflow.operators.joins import full_outer_join, left_join_routing_nulls
+from cliniflow.operators.joins import full_outer_join, join_null_matching, left_join_routing_nulls
 from cliniflow.operators.latest import asc, desc, first_per_group
 from cliniflow.operators.reshape import unpivot_reported
 
@@ -142,3 +143,40 @@ def test_drop_incomplete(spark):
     df = spark.createDataFrame([("a", 1), (None, 2), ("c", None)], "s string, n int")
     assert [tuple(r) for r in drop_incomplete(df).collect()] == [("a", 1)]
     assert len(drop_incomplete(df, ["s"]).collect()) == 2
+
+
+def test_ordinals_over_several_ranges_with_ties(spark):
+    from cliniflow.operators.ordinal import with_ordinal
+    df = spark.range(3_000).selectExpr("if(id % 7 = 0, null, id % 11) AS k", "id % 5 AS v")
+    got = with_ordinal(df, [F.col("k").desc_nulls_last(), F.col("v")], partitions=9).orderBy("ordinal").collect()
+    assert [r["ordinal"] for r in got] == list(range(3_000))
+    keys = [(r["k"] is None, -(r["k"] or 0), r["v"]) for r in got]
+    assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_nulls_match_nulls_and_are_spread(spark, how):
+    left = [(None, None, i) for i in range(2_000)] + [("a", None, 1), ("a", 1, 2), ("b", 1, 3), (None, 1, 4)]
+    right = [(None, None, "x"), (None, None, "y"), ("a", 1, "z"), (None, 2, "w"), ("c", None, "v")]
+    got = join_null_matching(spark.createDataFrame(left, "k string, n int, id int"),
+                             spark.createDataFrame(right, "k string, n int, tag string"), ["k", "n"], how)
+    want = []
+    for row in left:
+        tags = [r[2] for r in right if r[:2] == row[:2]]
+        if how in ("left_semi", "left_anti"):
+            want += [row] if bool(tags) == (how == "left_semi") else []
+        else:
+            want += [(*row, tag) for tag in tags or ([None] if how == "left" else [])]
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
+
+
+def test_many_null_keys_do_not_gather_in_one_task(spark):
+    left = spark.range(8_000).selectExpr("cast(null as string) AS k", "id")
+    joined = join_null_matching(left, spark.sql("select cast(null as string) AS k").hint("merge"), ["k"])
+    # Rows this few would otherwise be put together again after the shuffle.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in per_task) == 8_000 and max(r["count"] for r in per_task) < 6_000

@@ -101,3 +101,13 @@ def test_top_one_per_key_combines_map_side(spark, sf0001, module, name):
     text = plan_text(planned(spark, sf0001, module, name))
     assert "partial_max(" in text or "partial_min(" in text
     assert "row_number" not in text
+
+
+def test_lineage_exceptions_read_the_sample_list_twice_at_most(spark, sf0001, monkeypatch):
+    from cliniflow.plans import repository
+    plans = []
+    whole = repository.stored
+    monkeypatch.setattr(repository, "stored", lambda df, name: plans.append(plan_text(df)) or whole(df, name))
+    final = plan_text(repository.lineage_exceptions_job(spark, sf0001))
+    # One more scan reads the file names alone, to find the newest list.
+    assert plans[0].count("repository_samples.parquet") == 1 and "repository_samples.parquet" not in final
