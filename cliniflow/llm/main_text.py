@@ -31,15 +31,16 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
-UNSEEN = set("""head title script style noscript template textarea select option button svg math
-iframe object canvas audio video datalist""".split())
+UNSEEN = set("""head title script style noscript template textarea select option button svg
+iframe object canvas audio video datalist annotation annotation-xml""".split())
 _RAW = set("title script style textarea noscript iframe".split())
 INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small
-span strike strong sub sup time tt u var wbr img""".split())
+span strike strong sub sup time tt u var wbr img math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot
+msub msup msubsup munder mover munderover mstyle mpadded mphantom menclose mtable mtr mtd""".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
            "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "optgroup": {"option"}}
 #: Elements that an element opened inside them never closes; for rows and cells, only the second.
-_SCOPES = UNSEEN | set("""ul ol dl table body html article section div aside main nav header footer
+_SCOPES = UNSEEN | set("""math ul ol dl table body html article section div aside main nav header footer
 form""".split())
 _TABLE_SCOPES = UNSEEN | {"table"}
 

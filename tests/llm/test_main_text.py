@@ -57,14 +57,23 @@ def test_odd_pages(spark, model):
     "<select>" + "<option>Country" * 300 + "</select>",
     "<select>" + "<optgroup label=x><option>Country" * 300 + "</select>",
     "<svg><g>" + '<path d="M0 0"/>' * 300 + "<text>label</text></g></svg>",
-    "<svg><g>" + '<path d="M0 0">' * 300 + "</g></svg>", '<svg class="icon"/>', "<svg><style/></svg>",
-    "<math>" + "<mspace/>" * 300 + "</math>"])
+    "<svg><g>" + '<path d="M0 0">' * 300 + "</g></svg>", '<svg class="icon"/>', "<svg><style/></svg>"])
 def test_text_after_lists_and_drawings_stays(unseen):
     page = Page(f"<div><p>before {unseen} after</p></div>end")
     assert page.text(np.ones(len(page.tags), bool)) == "before after end"
     assert [page.tags[i] for i, t in page.pieces if i >= 0 and t.strip()] == ["p", "div", "html"]
 
 
+def test_formulas_are_text_of_their_sentence():
+    formula = ("<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>"
+               "<annotation encoding='tex'>E=mc^2</annotation></semantics></math>")
+    page = Page(f"<p>The law {formula} holds.</p>")
+    assert page.text(np.ones(len(page.tags), bool)) == "The law E=mc2 holds."
+    page = Page("<div><p>before <math>" + "<mspace/>" * 300 + "</math> after</p></div>end")
+    assert page.text(np.ones(len(page.tags), bool)) == "before after end"
+    assert [page.tags[i] for i, t in page.pieces if i >= 0 and t.strip()] == ["p", "p", "html"]
+
+
 @pytest.mark.parametrize("inner", ["<b>", "<x-part>", "<b><i>"])
 def test_an_end_tag_closes_its_element_at_any_depth(inner):
     page = Page(f"<article>{inner * 300}text</article><footer>foot</footer>")
