@@ -7,6 +7,7 @@ It is learned from labelled texts, along with exception phrases in which a term
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliniflow.llm.labelled import SAMPLE_ROWS, is_held_out, labelled_texts
+from cliniflow.session import stored
 
 # Letters that look like the Latin letters above them, Cyrillic and Greek.
 _LATIN = "abcehikmnopstuxyjv" + "abehikmnoptuxyv"
@@ -24,13 +26,12 @@ _ALIKE = "авсенікмпорѕтихујѵ" + "αβεηικмηορτυχγ
 # Digits and signs written in place of letters.
 _SIGNS = dict(zip("013457@$", "oieastas"))
 
+#: Lengths of word beginnings. Whole words are terms at any length.
 MIN_TERM, MAX_TERM = 4, 12
 #: A term needs this many toxic texts, and to be this much likelier in them than in clean texts.
 MIN_TEXTS, MIN_LIFT = 5, 6.0
 #: How many terms of a toxic text are looked for.
 EXPLAINED = 4
-#: Candidate terms that are compared on the driver, the most frequent in toxic texts first.
-CANDIDATES = 5_000
 
 
 def _folding() -> dict[int, str]:
@@ -78,9 +79,14 @@ class ToxicityModel:
         hits = list(automaton.iter(folded)) if automaton else []
         if not hits:
             return 0.0, 0.0
-        harmless = [(end - n, end) for end, (n, weight) in hits if weight is None]
-        total = sum(weight for end, (n, weight) in hits if weight is not None
-                    and not any(lo <= end - n + 1 and end <= hi for lo, hi in harmless))
+        # From the last hit to the first, the phrases seen so far all end at the hit or after it.
+        # One of them covers the hit if the earliest to start does.
+        total, phrase = 0.0, len(folded)
+        for end, (n, weight) in sorted(hits, key=lambda h: (-h[0], h[1][1] is not None)):
+            if weight is None:
+                phrase = min(phrase, end - n)
+            elif end - n + 1 < phrase:
+                total += weight
         return float(np.log1p(total)), float(np.log1p(100 * total / len(folded.split())))
 
     def score(self, measures: tuple[float, float]) -> float:
@@ -100,8 +106,7 @@ def _term_counts(sample: DataFrame) -> DataFrame:
         toxic, clean = Counter(), Counter()
         for batch in batches:
             for text, label in zip(*(c.to_pylist() for c in batch.columns)):
-                (toxic if label else clean).update(
-                    {w for w in fold(text).split() if MIN_TERM <= len(w) <= 4 * MAX_TERM})
+                (toxic if label else clean).update(set(fold(text).split()))
         words = list(toxic | clean)
         for i in range(0, len(words), 50_000):
             part = words[i:i + 50_000]
@@ -111,8 +116,9 @@ def _term_counts(sample: DataFrame) -> DataFrame:
 
     words = (sample.mapInArrow(count, "word string, toxic long, clean long").groupBy("word")
              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    beginnings = F.transform(F.sequence(F.lit(MIN_TERM), F.least(F.length("word"), F.lit(MAX_TERM))),
-                             lambda n: F.substring("word", 1, n))
+    beginnings = F.when(F.length("word") >= MIN_TERM, F.transform(
+        F.sequence(F.lit(MIN_TERM), F.least(F.length("word"), F.lit(MAX_TERM))),
+        lambda n: F.substring("word", 1, n))).otherwise(F.array())
     terms = F.concat(beginnings, F.array(F.concat("word", F.lit(" "))))
     return (words.select("toxic", "clean", F.explode(terms).alias("term")).groupBy("term")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
@@ -128,21 +134,33 @@ def _choose(weights: dict[str, float], texts: list[list[str]]) -> dict[str, floa
     for i, terms in enumerate(texts):
         for term in terms:
             holds.setdefault(term, set()).add(i)
+
+    def rank(term: str) -> tuple[float, int, str]:
+        return -len(holds[term]) * weights[term], -len(term), term
+
     open_for = [EXPLAINED] * len(texts)
     chosen: dict[str, float] = {}
-    while holds:
-        best = min(holds, key=lambda t: (-len(holds[t]) * weights[t], -len(t), t))
+    beginnings: set[str] = set()
+    # A term only loses texts as others are chosen, so the first whose rank still holds is the best.
+    ranked = [rank(term) for term in holds]
+    heapq.heapify(ranked)
+    while ranked:
+        seen = heapq.heappop(ranked)
+        best = seen[-1]
+        # Beginnings and continuations of a chosen term say the same thing again.
+        shorter = {best[:n] for n in range(MIN_TERM, min(len(best), MAX_TERM + 1))}
+        if best in beginnings or shorter & chosen.keys():
+            continue
+        holds[best] = {i for i in holds[best] if open_for[i]}
         if len(holds[best]) < MIN_TEXTS:
-            break
+            continue
+        if (now := rank(best)) != seen:
+            heapq.heappush(ranked, now)
+            continue
         chosen[best] = weights[best]
-        closed = set()
+        beginnings |= shorter
         for i in holds[best]:
             open_for[i] -= 1
-            if not open_for[i]:
-                closed.add(i)
-        # Beginnings and continuations of a chosen term say the same thing again.
-        holds = {t: left for t, own in holds.items()
-                 if not (t.startswith(best) or best.startswith(t)) and (left := own - closed)}
     return chosen
 
 
@@ -163,16 +181,15 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn ``labels.toxic`` from at most ``rows`` labelled texts.
 
-    Without toxic texts the lexicon is empty and every text scores low.
+    Without toxic texts the lexicon is empty and every text scores low. What reaches the driver is
+    bounded by the sample. Repeated rows of a labelled document count once each.
     """
-    sample = labelled_texts(docs, labels, "toxic", rows)
+    sample = stored(labelled_texts(docs, labels, "toxic", rows), "toxicity")
     texts = dict(sample.groupBy("label").count().collect())
     lift = ((F.col("toxic") + 0.5) / (texts.get(1, 0) + 1)
             / ((F.col("clean") + 0.5) / (texts.get(0, 0) + 1)))
     best = (_term_counts(sample).where((F.col("toxic") >= MIN_TEXTS) & (lift >= MIN_LIFT))
-            .select("term", F.log(lift).alias("weight"), "toxic")
-            .orderBy(F.desc(F.col("toxic") * F.col("weight")), F.length("term"), "term")
-            .limit(CANDIDATES).collect())
+            .select("term", F.log(lift).alias("weight")).collect())
     candidates = {r["term"]: r["weight"] for r in best}
     if not candidates:
         return ToxicityModel()
@@ -204,8 +221,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
 
     harmless = (sample.mapInArrow(phrases, "phrase string, label long").groupBy("phrase")
                 .agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n"))
-                .where("n - toxic >= 2 and toxic * 4 <= n").orderBy(F.desc("n"), "phrase")
-                .limit(CANDIDATES).collect())
+                .where("n - toxic >= 2 and toxic * 4 <= n").select("phrase").collect())
     model.exceptions = [r["phrase"] for r in harmless]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +243,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
     """``doc_id`` and the probability, 0 to 1, that each whole text is toxic.
 
-    Null and empty texts score as texts without any term. Other columns are left out.
+    Null and empty texts score as texts without any term. Repeated rows and rows without an id are
+    scored like all others. Other columns are left out.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +82,40 @@ def test_features_of_one_text():
     assert values["repeated_next_share"] == pytest.approx(2 / 6)
     assert values["upper_share"] == pytest.approx(1 / 13)
     assert values["wordless_share"] == pytest.approx(1 / 6)
+
+
+def test_short_insults_are_learned(spark):
+    calm = "the bus was late again and we took a walk along the river"
+    docs = spark.createDataFrame([(i, f"you {'zug' if i % 2 else 'dear'} {calm} {i}") for i in range(200)],
+                                 "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    model = fit_toxicity(docs, labels)
+    assert "zug " in model.terms
+    found = {r["doc_id"]: r["score"] for r in with_toxicity(docs, model).collect()}
+    assert all((score >= 0.5) == (i % 2 == 1) for i, score in found.items())
+
+
+def test_terms_in_phrases_equal_a_plain_search():
+    draw = random.Random(4)
+    model = ToxicityModel({"abba": 1.0, "ba ": 2.0, "bab": 4.0}, ["abba ba", "ba", "ab bab a"])
+    automaton = model.automaton()
+    for _ in range(300):
+        words = " ".join("".join(draw.choices("ab", k=draw.randint(1, 4))) for _ in range(12))
+        text = fold(words)
+        covered = [(m.start(), m.start() + len(p) + 2) for p in model.exceptions
+                   for m in re.finditer(f"(?= {p} )", text)]
+        total = sum(w for t, w in model.terms.items() for m in re.finditer(f"(?= {t})", text)
+                    if not any(lo <= m.start() and m.start() + 1 + len(t) <= hi for lo, hi in covered))
+        assert model.measures(automaton, words)[0] == pytest.approx(math.log1p(total))
+
+
+def test_long_texts_full_of_terms_take_linear_time():
+    model = ToxicityModel({"clown": 1.0}, ["clown fish"])
+    automaton = model.automaton()
+
+    def seconds(words: int) -> float:
+        text, start = "clown fish clown " * words, time.process_time()
+        model.measures(automaton, text)
+        return time.process_time() - start
+
+    assert seconds(100_000) < 40 * max(seconds(10_000), 0.005)
