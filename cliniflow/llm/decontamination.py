@@ -3,12 +3,14 @@
 Texts are reduced to templates: every number, name and unit becomes a placeholder of its type. The
 templates' word windows are joined by hash. A question counts as found when a document holds enough
 of its windows and fills its slots consistently, so that each value of the question corresponds to
-one value of the document.
+one value of the document. Questions too short for a window, or made of placeholders almost only,
+are compared word by word instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ WINDOW = 8
 SLICE_CHARS = 250_000
 #: Placeholders leave at least this many of a window's words as they are.
 MIN_LITERALS = 5
+#: Questions with fewer words occur in any text, so only a document that is one of them holds it.
+MIN_WORDS = 4
 #: Size of the bit set that tells which windows may be a question's, whatever their number.
 BITS = 1 << 23
 
@@ -79,51 +83,91 @@ def templates(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return doc, template, words
 
 
-def _windows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text index, position of the first word, window hash, the window's words as they were).
+@dataclass
+class _Windows:
+    """Windows of a list of texts: text index, position of the first word, hash and slot values.
 
-    Literal words are 0 in the last array, so that only slot values remain.
+    ``slots`` holds a window's words as they were, and 0 for those that are no placeholder.
+    ``words`` is the length of a window compared word by word, and 0 for a template's window.
+    """
+
+    doc: np.ndarray
+    at: np.ndarray
+    hashes: np.ndarray
+    slots: np.ndarray
+    words: np.ndarray
+
+    def where(self, kept: np.ndarray) -> _Windows:
+        return _Windows(*(getattr(self, f.name)[kept] for f in fields(self)))
+
+
+def _window_hashes(doc: np.ndarray, words: np.ndarray, n: int, seed: int = 0
+                   ) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of ``n`` words within one text start, and their hashes."""
+    total = max(len(doc) - n + 1, 0)
+    hashes = np.full(total, seed, np.uint64)
+    for j in range(n):
+        hashes = mix(hashes + words[j:total + j])
+    whole = np.flatnonzero(doc[n - 1:] == doc[:total])
+    return whole, hashes[whole]
+
+
+def _windows(texts: list[str | None], lengths: Sequence[int] | None) -> _Windows:
+    """Template windows of the texts, and word by word those of the given ``lengths``.
+
+    Without ``lengths``, only texts that have no template window are compared word by word, each by
+    windows of ``WINDOW`` words or, if it is shorter, as a whole.
     """
     doc, template, words = templates(texts)
     slot = template <= _UNIT
-    if len(doc) < WINDOW:
-        return doc[:0], doc[:0], words[:0], np.zeros((0, WINDOW), np.uint64)
     first = np.searchsorted(doc, np.arange(len(texts)))
-    whole = np.flatnonzero(doc[WINDOW - 1:] == doc[:len(doc) - WINDOW + 1])
+    size = np.bincount(doc, minlength=len(texts))
     slots = np.concatenate(([0], np.cumsum(slot)))
-    whole = whole[slots[whole + WINDOW] - slots[whole] <= WINDOW - MIN_LITERALS]
-    hashes = np.zeros(len(doc), np.uint64)
-    for j in range(WINDOW):
-        hashes[:len(doc) - WINDOW + 1] = mix(hashes[:len(doc) - WINDOW + 1]
-                                             + template[j:len(doc) - WINDOW + 1 + j])
-    values = np.where(slot, words, np.uint64(0))[whole[:, None] + np.arange(WINDOW)]
-    return doc[whole], whole - first[doc[whole]], hashes[whole], values
-
-
-def _window_table(texts: DataFrame, id_column: str, marked: np.ndarray | None = None) -> DataFrame:
-    """Template windows of a table's ``text``; only those in the bit set ``marked``, if given."""
+    whole, hashes = _window_hashes(doc, template, WINDOW)
+    usable = slots[whole + WINDOW] - slots[whole] <= WINDOW - MIN_LITERALS
+    whole, hashes = whole[usable], hashes[usable]
+    values = np.where(slot, words, np.uint64(0))
+    found = [(whole, hashes, values[whole[:, None] + np.arange(WINDOW)], 0)]
+    without = np.bincount(doc[whole], minlength=len(texts)) == 0
+    for n in range(1, WINDOW + 1) if lengths is None else lengths:
+        whole, hashes = _window_hashes(doc, words, n, seed=n)
+        own = size[doc[whole]]
+        kept = own == n if n < MIN_WORDS else np.ones(len(whole), bool)
+        if lengths is None:
+            kept = without[doc[whole]] & (np.minimum(own, WINDOW) == n)
+        whole, hashes = whole[kept], hashes[kept]
+        found.append((whole, hashes, np.zeros((len(whole), WINDOW), np.uint64), n))
+    starts = np.concatenate([f[0] for f in found])
+    return _Windows(doc[starts], starts - first[doc[starts]], np.concatenate([f[1] for f in found]),
+                    np.concatenate([f[2] for f in found]),
+                    np.concatenate([np.full(len(f[0]), f[3]) for f in found]))
+
+
+def _window_table(texts: DataFrame, id_column: str, marked: np.ndarray | None = None,
+                  lengths: Sequence[int] | None = None) -> DataFrame:
+    """Windows of a table's ``text`` (see ``_windows``); only those in ``marked``, if given."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for i, j, texts in sliced_texts(batch.column(1), SLICE_CHARS):
-                doc, at, hashes, values = _windows(texts)
+                found = _windows(texts, lengths)
                 if marked is not None:
-                    bit = hashes % np.uint64(BITS)
-                    found = (marked[(bit >> np.uint64(3)).astype(np.int64)]
-                             >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                    doc, at, hashes, values = doc[found], at[found], hashes[found], values[found]
+                    bit = found.hashes % np.uint64(BITS)
+                    found = found.where((marked[(bit >> np.uint64(3)).astype(np.int64)]
+                                         >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[i:j][doc], pa.int64()), pa.array(at, pa.int64()),
-                     pa.array(hashes.view(np.int64)),
+                    [pa.array(ids[i:j][found.doc], pa.int64()), pa.array(found.at, pa.int64()),
+                     pa.array(found.hashes.view(np.int64)),
                      pa.ListArray.from_arrays(
-                         pa.array(np.arange(len(doc) + 1) * WINDOW, pa.int32()),
-                         pa.array(values.ravel().view(np.int64)))],
-                    names=[id_column, "at", "window", "slots"])
+                         pa.array(np.arange(len(found.doc) + 1) * WINDOW, pa.int32()),
+                         pa.array(found.slots.ravel().view(np.int64))),
+                     pa.array(found.words, pa.int32())],
+                    names=[id_column, "at", "window", "slots", "words"])
 
     return (texts.select(F.col(id_column).cast("long"), "text")
             .where(F.col(id_column).isNotNull() & F.col("text").isNotNull())
-            .mapInArrow(cut, f"{id_column} long, at long, window long, slots array<long>"))
+            .mapInArrow(cut, f"{id_column} long, at long, window long, slots array<long>, words int"))
 
 
 def _bit_set(windows: DataFrame) -> np.ndarray:
@@ -151,12 +195,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_share: float =
     ``doc_id``, ``item_id``, ``share`` (of the question's windows that the document holds, at least
     ``min_share``), ``slots`` (values that the question fills in) and ``changed`` (those that the
     document fills in differently). Questions with fewer than eight words, or with placeholders
-    almost only, can't be told from chance and are never found. A question that two rows repeat is
-    found for both; a repeated ``doc_id`` counts as one document.
+    almost only, are found where the document has the same words; with fewer than ``MIN_WORDS``
+    words, only where these are the whole document. A question that two rows repeat is found for
+    both; a repeated ``doc_id`` counts as one document.
     """
     items = stored(_window_table(benchmark, "item_id"), "decontamination")
     sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("windows"))
-    found = _window_table(docs, "doc_id", _bit_set(items))
+    lengths = [r["words"] for r in items.where("words > 0").select("words").distinct().collect()]
+    found = _window_table(docs, "doc_id", _bit_set(items), lengths)
     matches = stored(found.select("doc_id", "window", F.col("slots").alias("own"))
                      .join(items, "window").select("doc_id", "item_id", "at", "slots", "own")
                      .distinct(), "decontamination")

@@ -46,3 +46,15 @@ def test_empty_tables(spark):
     items = docs.selectExpr("doc_id as item_id", "text")
     assert benchmark_matches(docs.limit(0), items).count() == 0
     assert benchmark_matches(docs, items.limit(0)).count() == 0
+
+
+def test_short_questions_and_sums_are_found_word_by_word(spark):
+    questions = {1: "Why do cats sleep all day long", 2: "12 + 7 = 19 and 3 + 4 = 7 and 5 + 5 = 10 or 8 + 1 = 9",
+                 3: "Who am I", 4: "!"}
+    texts = {1: "It says: why do cats sleep all day long? Nobody knows.", 2: "Why do dogs sleep all day long",
+             3: f"First {questions[2]} and then some more", 4: "13 + 7 = 20 and 3 + 5 = 8 and 6 + 5 = 11 or 8 + 2 = 10",
+             5: "who am i", 6: "He asked who am I and went away", 7: "", 8: None, 9: "sleep all day long " * 9}
+    docs = spark.createDataFrame([*texts.items(), (5, "who am i")], "doc_id long, text string")
+    items = spark.createDataFrame([*questions.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_matches(docs, items).collect()}
+    assert found == {(1, 1), (3, 2), (5, 3)}
