@@ -8,6 +8,8 @@ point to one identifier only. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,15 +36,17 @@ CONTEXT_MARKS = 3
 #: A term discloses an identifier when it gives away this share of the identifier's information,
 #: seen in at least two different contexts. From the second share on it is removed.
 DISCLOSING, IDENTIFYING = 0.8, 0.95
-#: Seen in one context, a term must reach the second share, and at most one document in so many may
-#: hold its word in any case. Ordinary words are more frequent, and few documents can't tell.
-RARE = 10_000
+#: What stands before a name: a word that ends in a small letter, so that no sentence starts here.
+INSIDE = r"\p{Ll}[,;:]? $"
+#: Matches are gathered in blocks of so many, as adding to a list copies it.
+BLOCK = 256
 
 SPANS = "array<struct<start:bigint,end:bigint,kind:string>>"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """All matches, leftmost and without overlap: start and end in characters, and the value."""
+def _matches(text: Column, pattern: str, valid: Callable[[Column], Column] = lambda v: F.lit(True)
+             ) -> Column:
+    """The ``valid`` of all matches, leftmost and without overlap: start and end in characters, value."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     empty = F.array().cast("array<struct<start:bigint,end:bigint,value:string>>")
@@ -50,13 +54,20 @@ def _matches(text: Column, pattern: str) -> Column:
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["value"]), F.lit(0))
-        return F.struct(end.alias("at"), F.when(piece["value"].isNull(), state["found"]).otherwise(
-            F.concat(state["found"], F.array(F.struct(
-                start.alias("start"), end.alias("end"), piece["value"].alias("value")))))
-            .alias("found"))
+        full = F.size(state["block"]) >= BLOCK
+        found = F.array(F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value")))
+        return F.struct(
+            end.alias("at"),
+            F.when(full, F.concat(state["blocks"], F.array(state["block"])))
+            .otherwise(state["blocks"]).alias("blocks"),
+            F.concat(F.when(full, empty).otherwise(state["block"]),
+                     F.when(piece["value"].isNotNull() & valid(piece["value"]), found)
+                     .otherwise(empty)).alias("block"))
 
-    return F.aggregate(pieces, F.struct(F.lit(0).cast("long").alias("at"), empty.alias("found")),
-                       add, lambda state: state["found"])
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array(empty).alias("blocks"),
+                     empty.alias("block"))
+    return F.aggregate(pieces, start, add, lambda state: F.concat(F.flatten(state["blocks"]),
+                                                                  state["block"]))
 
 
 def _digits(value: Column) -> Column:
@@ -92,7 +103,7 @@ _POSSIBLE = {
 
 def _of_kind(text: Column, kind: str) -> Column:
     found = F.transform(
-        F.filter(_matches(text, PATTERNS[kind]), lambda m: _VALID[kind](m["value"])),
+        _matches(text, PATTERNS[kind], _VALID[kind]),
         lambda m: F.struct(m["start"], F.lit(KINDS.index(kind)).alias("order"), m["end"],
                            F.lit(kind).alias("kind"), m["value"]))
     return F.when(_POSSIBLE[kind](text), found).otherwise(F.array())
@@ -112,14 +123,16 @@ def _context_mark(k: int) -> Column:
 
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
-    """Places where a term gives away an identifier next to it.
+    """Places where a document holds a term that gives away one of its identifiers.
 
-    ``docs`` has a unique ``doc_id`` and ``text``. A term and an identifier must meet in different
-    contexts, of which exact and near copies of one passage are one, or the term must be a rare word
-    in the whole corpus (see ``RARE``). The share of the identifier's
+    ``docs`` has a unique ``doc_id`` and ``text``. A term is judged where it stands next to an
+    identifier, and found everywhere in the documents in which it does. The share of the identifier's
     information that the term holds is 1 - log(n(t) / n(t, i)) / log(N / n(i)), with N documents in
-    all, n(t), n(i) and n(t, i) of them holding the term, the identifier and both together. Returns
-    ``doc_id`` and ``terms``, spans of kind ``term`` (to be generalised) or ``name`` (to be removed).
+    all, n(t), n(i) and n(t, i) of them holding the term, the identifier and both together. Both must
+    meet in different contexts, of which exact and near copies of one passage are one. Seen in one
+    context, a term holds all the information if it is a name inside a sentence and no other document
+    has the word, in any case. Returns ``doc_id`` and ``terms``, spans of kind ``term`` (to be
+    generalised) or ``name`` (to be removed).
     """
     text = F.coalesce("text", F.lit(""))
     held = docs.select("doc_id", text.alias("text"), identifiers(F.col("text")).alias("ids")).where(
@@ -128,14 +141,12 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
         "doc_id", F.lower(F.when(F.col("id.kind") == "email", F.col("id.value"))
                           .otherwise(_digits(F.col("id.value")))).alias("identifier"),
         F.explode(F.array(
-            F.struct(F.greatest(F.col("id.start") - CONTEXT, F.lit(0)).alias("at"),
-                     F.substring("text", F.greatest(F.col("id.start") - CONTEXT, F.lit(0)) + 1,
+            F.struct(F.substring("text", F.greatest(F.col("id.start") - CONTEXT, F.lit(0)) + 1,
                                  F.least(F.col("id.start"), F.lit(CONTEXT))).alias("text"),
                      F.when(F.col("id.start") > CONTEXT, F.substring(
                          "text", F.col("id.start") - CONTEXT, F.lit(1))).otherwise("").alias("before"),
                      F.lit("").alias("after")),
-            F.struct(F.col("id.end").alias("at"),
-                     F.substring("text", F.col("id.end") + 1, F.lit(CONTEXT)).alias("text"),
+            F.struct(F.substring("text", F.col("id.end") + 1, F.lit(CONTEXT)).alias("text"),
                      F.lit("").alias("before"),
                      F.substring("text", F.col("id.end") + CONTEXT + 1, F.lit(1)).alias("after"))))
         .alias("side"))
@@ -144,11 +155,13 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
         ((t["start"] == 0) & F.col("side.before").rlike(r"[\p{L}\p{N}]"))
         | ((t["end"] == F.length("side.text")) & F.col("side.after").rlike(r"[\p{L}\p{N}]"))))
     near = stored(near.select(
-        "doc_id", "identifier", F.split("side.text", r"\s+").alias("words"),
-        F.col("side.at").alias("at"), F.explode(whole).alias("term")).select(
-        "doc_id", "identifier", *[_context_mark(k) for k in range(CONTEXT_MARKS)], F.lower("term.value").alias("term"),
-        (F.col("at") + F.col("term.start")).alias("start"),
-        (F.col("at") + F.col("term.end")).alias("end")), "personal_data")
+        "doc_id", "identifier", "side", F.split("side.text", r"\s+").alias("words"),
+        F.explode(whole).alias("term")).select(
+        "doc_id", "identifier", *[_context_mark(k) for k in range(CONTEXT_MARKS)],
+        F.lower("term.value").alias("term"),
+        (F.col("term.value").rlike(r"^\p{L}+$") & F.substring(
+            "side.text", F.lit(1), F.col("term.start").cast("int")).rlike(INSIDE)).alias("name")),
+        "personal_data")
 
     marks = [F.count_distinct(f"context_{k}") for k in range(CONTEXT_MARKS)]
     together = stored(near.groupBy("term", "identifier").agg(
@@ -161,24 +174,28 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
                 .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
 
     terms = holding(F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower))
-    rare = holding(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).where(
-        F.col("n_term") * RARE <= total)
-    # Words too frequent next to identifiers alone; few, as each takes a share of all documents.
-    frequent = near.groupBy("term").agg(F.count_distinct("doc_id").alias("n")).where(
-        F.col("n") * RARE > total).select("term")
-    judged = (together.where("contexts > 1").join(terms, "term").withColumn("least", F.lit(DISCLOSING))
-              .unionByName(together.where("contexts = 1")
-                           .join(F.broadcast(frequent), "term", "left_anti").join(rare, "term")
-                           .withColumn("least", F.lit(IDENTIFYING))))
     share = 1 - (F.log(F.greatest("n_term", "both") / F.col("both"))
                  / F.log(F.lit(total) / F.col("n_identifier")))
-    disclosing = stored(judged.join(of_identifier, "identifier")
-                        .where(F.col("n_identifier") < total)
-                        .select("term", "identifier", "least", share.alias("share"))
-                        .where("share >= least").drop("least"), "personal_data")
-    kind = F.when(F.max("share") >= IDENTIFYING, F.lit("name")).otherwise(F.lit("term"))
-    return (near.join(disclosing, ["term", "identifier"]).groupBy("doc_id", "start", "end")
-            .agg(kind.alias("kind")).groupBy("doc_id")
+    disclosing = stored(together.where("contexts > 1").join(terms, "term")
+                        .join(of_identifier, "identifier").where(F.col("n_identifier") < total)
+                        .select("term", "identifier", share.alias("share"))
+                        .where(F.col("share") >= DISCLOSING), "personal_data")
+    # Grouped first, so that words frequent next to identifiers are one row each.
+    once = (near.groupBy("term").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"),
+                                     F.min("name").alias("name"))
+            .where("doc_id = last and name")
+            .join(holding(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+                  .where("n_term = 1"), "term"))
+    found = (near.select("doc_id", "term", "identifier").join(disclosing, ["term", "identifier"])
+             .select("doc_id", "term", "share")
+             .unionByName(once.select("doc_id", "term", F.lit(1.0).alias("share")))
+             .groupBy("doc_id", "term").agg(
+                 F.when(F.max("share") >= IDENTIFYING, "name").otherwise("term").alias("kind")))
+    found = stored(found, "personal_data")
+    places = (docs.select("doc_id", "text").join(found.select("doc_id").distinct(), "doc_id", "left_semi")
+              .select("doc_id", F.explode(_matches(F.col("text"), TERM)).alias("place"))
+              .select("doc_id", F.lower("place.value").alias("term"), "place.start", "place.end"))
+    return (places.join(found, ["doc_id", "term"]).groupBy("doc_id")
             .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("terms")))
 
 

@@ -91,5 +91,28 @@ def test_a_rare_name_seen_once_goes(spark):
         0: ["Zebediah"]}
 
 
+def test_a_document_has_the_same_terms_in_small_and_large_tables(spark):
+    text = ("Yesterday our friend Zebediah wrote from zeb@example.org about it. " + "So it went on. " * 20
+            + "Then Zebediah left.")
+    for size in (1, 100, 12_000):
+        docs = spark.createDataFrame([(0, text)], "doc_id long, text string").union(
+            spark.range(1, size).selectExpr("id", "'some words, yesterday'"))
+        terms = personal_data(docs).where("doc_id = 0").first()["terms"]
+        assert [text[t["start"]:t["end"]] for t in terms] == ["Zebediah", "Zebediah"]
+
+
+def test_a_text_full_of_matches(spark):
+    docs = spark.createDataFrame([(n, "4111 1111 1111 1111, " + "77, " * n + "me@example.org " * 1_000)
+                                  for n in (1, 100_000)], "doc_id long, text string")
+    for row in personal_data(docs).collect():
+        assert [s["kind"] for s in row["base"]] == ["card"] + ["email"] * 1_000
+        assert row["base"][1]["start"] == 21 + 4 * row["doc_id"]
+
+
+def test_rows_without_id_get_identifiers_only(spark):
+    docs = spark.createDataFrame([(None, "our Zebediah: zeb@example.org")] * 2, "doc_id long, text string")
+    assert [(len(r["base"]), r["terms"]) for r in personal_data(docs).collect()] == [(1, [])] * 2
+
+
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
