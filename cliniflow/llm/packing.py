@@ -15,23 +15,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cliniflow.llm.words import sliced_texts
+from cliniflow.llm.words import slices
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts are cut before merging: contractions, letters, digits, signs, white space.
 _PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_OF_DOCUMENT = 1
+# Texts tokenised together: the more, the fewer words come again in another slice.
+SLICE_BYTES = 8_000_000
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "tokens binary")
 
 
-class TokenBytes(dict):
-    """Text to its token ids as little-endian 32-bit integers, tokenising each new word once.
+class TokenBytes:
+    """Texts to their token ids as little-endian 32-bit integers, tokenising each distinct word once.
 
     The vocabulary never joins characters across a white-space run, so a text can be cut before any
     single space and the pieces' ids concatenated. Only a space between two other white-space
@@ -40,31 +43,66 @@ class TokenBytes(dict):
 
     _inner_space = re.compile(r"\s \s")
 
-    def __init__(self, path: str, limit: int = 200_000):
+    def __init__(self, path: str):
         import tiktoken
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encode = tiktoken.Encoding("vocabulary", pat_str=_PIECES, mergeable_ranks=ranks,
                                          special_tokens={}).encode_ordinary
-        self._limit = limit
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._encode(text), "<u4").tobytes()
+        self._sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._sizes[list(ranks.values())] = [len(token) for token in ranks]
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._ids(word)
-        if len(word) <= 64:
-            if len(self) >= self._limit:
-                self.clear()
-            self[word] = ids
-        return ids
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._encode(text), "<u4")
+
+    def _word_ids(self, words: np.ndarray) -> tuple[pa.LargeListArray, np.ndarray]:
+        """Lists of the ids of distinct words with a space before each, and each word's place there.
+
+        The words are tokenised as one text, which is cut at their ends by the tokens' sizes. Words
+        that begin with white space could join the word before them, so they are tokenised alone.
+        """
+        alone = np.array([not word[:1].strip() for word in words], bool)
+        order = np.argsort(alone, kind="stable")
+        joined = [" " + word for word in words[~alone]]
+        ids = self._ids("".join(joined))
+        ends = np.cumsum([len(word.encode()) for word in joined], dtype=np.int64)
+        cuts = np.searchsorted(np.cumsum(self._sizes[ids]), ends) + 1
+        others = [self._ids(" " + word) for word in words[alone]]
+        sizes = np.concatenate((np.diff(cuts, prepend=0), [len(x) for x in others])).astype(np.int64)
+        place = np.empty(len(words), np.int64)
+        place[order] = np.arange(len(words))
+        return pa.LargeListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))),
+                                             np.concatenate((ids, *others))), place
 
     def encode(self, text: str) -> bytes:
-        if self._inner_space.search(text):
-            return self._ids(text)
-        first, *rest = text.split(" ")
-        return self._ids(first) + b"".join([self[" " + word] for word in rest])
+        return self.encode_all(pa.array([text], pa.string()))[0]
+
+    def encode_all(self, column: pa.Array) -> list[bytes]:
+        """The ids of every text of a column; a null text has none.
+
+        Arrow finds the column's distinct words and puts their ids in the words' places, so a word
+        is tokenised once however often it comes.
+        """
+        column = column.fill_null("")
+        texts = column.to_pylist()
+        whole = [self._inner_space.search(text) is not None for text in texts]
+        words = pc.split_pattern(pc.if_else(pa.array(whole, pa.bool_()), "", column), " ")
+        counts = pc.list_value_length(words).to_numpy().astype(np.int64)
+        first = np.cumsum(counts) - counts
+        words = words.flatten()
+        # The first word of a text has no space before it.
+        later = np.ones(len(words), bool)
+        later[first] = False
+        coded = words.filter(pa.array(later)).dictionary_encode()
+        lists, place = self._word_ids(coded.dictionary.to_numpy(False))
+        lists = lists.take(pa.array(place[coded.indices.to_numpy()]))
+        ids, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        ends = ends[np.cumsum(counts - 1)]
+        return [self._ids(text).tobytes() if odd else self._ids(start).tobytes() + ids[at:end].tobytes()
+                for text, odd, start, at, end
+                in zip(texts, whole, words.take(pa.array(first)).to_pylist(), [0, *ends], ends)]
 
 
 class Packer:
@@ -163,9 +201,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048) -> DataFr
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            for first, last, texts in sliced_texts(batch.column(1)):
-                for doc_id, text in zip(ids[first:last], texts):
-                    tokens = (encoder.encode(text) if text else b"") + end
+            for first, last in slices(batch.column(1), SLICE_BYTES):
+                texts = batch.column(1).slice(first, last - first)
+                for doc_id, tokens in zip(ids[first:last], encoder.encode_all(texts)):
+                    tokens += end
                     packer.add((doc_id, len(tokens) // 4), tokens)
                     if len(packer.closed) >= 1024:
                         yield from rows()

@@ -38,18 +38,24 @@ def text_slices(texts: Sequence[str | None], limit: int = SLICE_CHARS) -> Iterat
         yield start, len(texts)
 
 
-def sliced_texts(column: pa.Array, limit: int = SLICE_CHARS) -> Iterator[tuple[int, int, list[str | None]]]:
-    """The same for a column of texts, counted in bytes: (start, end, texts), made one slice at a time."""
+def slices(column: pa.Array, limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """The same for a column of texts, counted in bytes."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     total = np.cumsum(sizes)
     start = 0
     while start < len(column):
         end = int(np.searchsorted(total, total[start] - sizes[start] + limit, "right"))
         end = max(end, start + 1)
-        yield start, end, column.slice(start, end - start).to_pylist()
+        yield start, end
         start = end
 
 
+def sliced_texts(column: pa.Array, limit: int = SLICE_CHARS) -> Iterator[tuple[int, int, list[str | None]]]:
+    """The slices with their texts, made one slice at a time: (start, end, texts)."""
+    for start, end in slices(column, limit):
+        yield start, end, column.slice(start, end - start).to_pylist()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit result."""
     x = x ^ (x >> _U64(32))

@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -73,3 +74,14 @@ def test_choice_keeps_the_sum_of_squares_least():
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+
+
+def test_a_word_is_tokenised_once_for_all_texts(monkeypatch):
+    encoder, seen = TokenBytes(PATH), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda text: seen.append(text) or encode(text))
+    texts = [f"No. {i}\n word  {i} \n" + " ".join(f"word{k}" for k in range(300)) for i in range(50)]
+    texts += [None, "", "a\n  b", " \nb", "  "]
+    ids = encoder.encode_all(pa.array(texts))
+    assert [list(np.frombuffer(t, "<u4")) for t in ids] == [encode(t or "") for t in texts]
+    assert " ".join(seen).split().count("word7") == 1
