@@ -102,15 +102,18 @@ def specimen_custody_history(lab: DataFrame, samples: DataFrame) -> DataFrame:
         F.col("external_barcode").alias("specimen"),
         F.inline(F.array(event("repository_received", "received_date", "received_by"))))
     events = from_lab.unionByName(from_repository).where(
-        F.col("specimen").isNotNull() & F.col("event_date").isNotNull()).distinct()
-    # A specimen has few events: its containers' and samples' dates in the newest snapshots.
+        F.col("specimen").isNotNull() & F.col("event_date").isNotNull())
+    # Equal events stand side by side in this order, so they share a number and the first is kept.
+    # No task has to hold its events in a hash table to find them.
     order = Window.partitionBy("specimen").orderBy(
         "event_date", _place_in(CUSTODY_EVENTS, "event"), F.col("place").asc_nulls_first())
-    return events.select(
-        "specimen", F.row_number().over(order).cast("long").alias("event_number"), "event",
-        "event_date", "place",
+    numbered = events.select(
+        "*", F.dense_rank().over(order).cast("long").alias("event_number"),
         F.datediff("event_date", F.lag("event_date").over(order)).cast("long")
         .alias("days_since_previous"))
+    first = F.lag("event_number", 1, 0).over(order) < F.col("event_number")
+    return numbered.withColumn("_first", first).where("_first").select(
+        "specimen", "event_number", "event", "event_date", "place", "days_since_previous")
 
 
 def visit_specimen_reconcile(studies: DataFrame, patients: DataFrame, visits: DataFrame,
