@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cliniflow.functions.codes import class_code, specimen_type, timepoint
 from cliniflow.functions.dates import file_token_date
 from cliniflow.functions.ids import remove_all, specimen_id, strip_float_tail
+from cliniflow.operators.copies import repeated_rows
 from cliniflow.operators.latest import newest_files, newest_snapshot, snapshot_sequence
 from cliniflow.session import work_dir
 from cliniflow.sources.sinks import publish_table
@@ -52,10 +53,8 @@ def specimen_class_decode(lab: DataFrame) -> DataFrame:
 
 def lab_duplicate_rows(lab: DataFrame) -> DataFrame:
     """Rows repeated exactly (all columns, NULL equal to NULL) with their number of copies."""
-    cols = lab.columns
-    g = lab.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-    return g.select("file_name", "accession_number", "container_number", "container_barcode",
-                    "copies")
+    return repeated_rows(lab).select("file_name", "accession_number", "container_number",
+                                     "container_barcode", "copies")
 
 
 def container_statuses(lab: DataFrame, by_file: bool = False) -> DataFrame:
