@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliniflow.functions.dates import file_token_date, leading_date
+from cliniflow.operators.copies import repeated_rows
 from cliniflow.session import stored, work_dir
 from cliniflow.sources.snapshot import VersionedTable
 from cliniflow.sources.tables import read_table
@@ -31,14 +32,15 @@ def file_faults(feed: str, rows: DataFrame, subject: str, date: str | None) -> D
     """Per file of a feed: its rows and how many are repeated, lack a subject or a readable date."""
     unreadable = (F.col(date).isNotNull() & leading_date(date).isNull()) if date else F.lit(False)
     missing = F.col(subject).isNull() | (F.trim(F.col(subject)) == "")
-    # Equal rows are combined before the shuffle and carry their number from there on.
-    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = F.col("_copies")
-    return distinct.groupBy("file_name").agg(
-        F.sum(copies).alias("total_rows"),
-        F.sum(copies - 1).alias("repeated_rows"),
-        F.sum(F.when(missing, copies).otherwise(0)).alias("missing_subjects"),
-        F.sum(F.when(unreadable, copies).otherwise(0)).alias("unreadable_dates"),
+    counted = rows.select("file_name", F.lit(1).alias("row"), F.lit(0).alias("repeats"),
+                          missing.alias("missing"), unreadable.alias("unreadable"))
+    repeats = repeated_rows(rows).select("file_name", F.lit(0), F.col("copies") - 1, F.lit(False),
+                                         F.lit(False))
+    return counted.union(repeats).groupBy("file_name").agg(
+        F.sum("row").alias("total_rows"),
+        F.sum("repeats").alias("repeated_rows"),
+        F.count_if("missing").alias("missing_subjects"),
+        F.count_if("unreadable").alias("unreadable_dates"),
     ).select(F.lit(feed).alias("feed"), "*")
 
 
